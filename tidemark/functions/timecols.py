@@ -53,7 +53,7 @@ def plus(ts: Column | str, d: Duration) -> Column:
     return F.timestamp_micros(F.unix_micros(col) + F.lit(to_ms(d) * 1000).cast("long"))
 
 
-def time_bucket_columns(df, ts: str, size: Duration, delay: Duration):
+def add_time_bucket_columns(df, ts: str, size: Duration, delay: Duration):
     """Add ``ts_ms``, ``bucket_start``, ``bucket_end`` and ``deadline``."""
     ms = epoch_ms(ts)
     start = floor_to(ms, size)

@@ -37,10 +37,10 @@ _COMBINE = {
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
 _NULL_STANDIN = {
-    T.StringType: F.lit(""),
-    T.LongType: F.lit(0).cast("long"),
-    T.IntegerType: F.lit(0),
-    T.TimestampType: F.lit(0).cast("timestamp"),
+    T.StringType: lambda: F.lit(""),
+    T.LongType: lambda: F.lit(0).cast("long"),
+    T.IntegerType: lambda: F.lit(0),
+    T.TimestampType: lambda: F.timestamp_micros(F.lit(0).cast("long")),
 }
 
 
@@ -71,7 +71,7 @@ def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
         standin = _NULL_STANDIN.get(type(types[k]), None)
         if standin is None:
             raise TypeError(f"unsupported key type for {k}: {types[k]}")
-        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), standin)).withColumn(f"_n{i}", F.col(k).isNull())
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), standin())).withColumn(f"_n{i}", F.col(k).isNull())
         names += [f"_k{i}", f"_n{i}"]
     return df, names
 
