@@ -82,6 +82,9 @@ def spark_rows(df) -> pd.DataFrame:
 def assert_same(spark_df, sql: str, base_dir: str, float_tol: float = 1e-9):
     expected = duck(sql, base_dir)
     got = spark_rows(spark_df)
+    for field in spark_df.schema.fields:
+        if field.dataType.typeName() == "date" and field.name in expected.columns:
+            expected[field.name] = [None if v is None or v is pd.NaT else pd.Timestamp(v).date() for v in expected[field.name]]
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     gcols, grows = normalize(got)
     ecols, erows = normalize(expected)
