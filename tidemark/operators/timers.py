@@ -11,8 +11,11 @@ consecutive rows: the last firing before such a gap falls between the row
 before it and that row plus ``period``, so the row after the gap always
 arms. Keys are therefore cut into segments at those gaps (found with the
 order-sliced running maximum, so a busy key is not gathered for that step)
-and each segment's chain is walked with a binary search per firing in an
-Arrow-batched ``applyInPandas`` task.
+each segment's chain is walked with a binary search per firing. Rows are
+hash-partitioned on (key, block of ``SEGMENTS_PER_GROUP`` segments), so a
+key with many segments is spread over several tasks, sorted within each
+partition and streamed through ``mapInPandas`` in Arrow batches; segments
+that fire once (the usual case) are handled without a Python loop.
 """
 
 from __future__ import annotations
@@ -27,24 +30,69 @@ from tidemark.functions.timecols import Duration, to_ms
 from tidemark.operators.ordered import running
 
 
-def _fire_chain(period_us: int):
-    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_tie"], kind="stable")
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        pos = pdf["_pos"].to_numpy(dtype=np.int64)
-        fires, counts = [], []
-        i = 0
-        n = len(t)
-        while i < n:
+SEGMENTS_PER_GROUP = 4096
+
+
+def _segment_firings(key, seg, t, pos, period_us):
+    """Firings of whole segments given as sorted arrays (one segment = equal key and seg)."""
+    new = np.r_[True, (seg[1:] != seg[:-1]) | (key[1:] != key[:-1])]
+    first = np.flatnonzero(new)
+    stop = np.r_[first[1:], len(seg)]
+    # A segment whose rows all lie within its first deadline fires once.
+    single = t[stop - 1] - t[first] <= period_us
+    keys = [key[first[single]]]
+    fires = [t[first[single]] + period_us]
+    counts = [pos[stop[single] - 1]]
+    for a, b in zip(first[~single], stop[~single]):
+        i = a
+        while i < b:
             deadline = t[i] + period_us
-            j = int(np.searchsorted(t, deadline, side="right"))
-            fires.append(deadline)
-            counts.append(pos[j - 1])
+            j = a + int(np.searchsorted(t[a:b], deadline, side="right"))
+            keys.append(key[a : a + 1])
+            fires.append(np.array([deadline], dtype=np.int64))
+            counts.append(pos[j - 1 : j])
             i = j
-        key = pdf["_key"].iloc[0]
-        return pd.DataFrame({"_key": [key] * len(fires), "_fire_us": fires, "cnt": counts})
+    return pd.DataFrame({"_key": np.concatenate(keys), "_fire_us": np.concatenate(fires), "cnt": np.concatenate(counts)})
+
+
+def _fire_chains(period_us: int):
+    """Walk the timer chains of rows sorted by (key, segment, time, tie).
 
-    return fire
+    Batches arrive in that order; the last segment of a batch may continue
+    in the next one, so its rows are held back until the segment is
+    complete.
+    """
+
+    def run(batches):
+        held = None
+        for pdf in batches:
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            key = pdf["_key"].to_numpy(dtype=object)
+            seg = pdf["_seg"].to_numpy(dtype=np.int64)
+            last = (key == key[-1]) & (seg == seg[-1])
+            held = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                yield _segment_firings(
+                    done["_key"].to_numpy(dtype=object),
+                    done["_seg"].to_numpy(dtype=np.int64),
+                    done["_t"].to_numpy(dtype=np.int64),
+                    done["_pos"].to_numpy(dtype=np.int64),
+                    period_us,
+                )
+        if held is not None and len(held):
+            yield _segment_firings(
+                held["_key"].to_numpy(dtype=object),
+                held["_seg"].to_numpy(dtype=np.int64),
+                held["_t"].to_numpy(dtype=np.int64),
+                held["_pos"].to_numpy(dtype=np.int64),
+                period_us,
+            )
+
+    return run
 
 
 def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Duration) -> DataFrame:
@@ -73,7 +121,8 @@ def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Du
             T.StructField("cnt", T.LongType()),
         ]
     )
-    fired = seg.select("_key", "_seg", "_t", "_tie", "_pos").groupBy("_key", "_seg").applyInPandas(
-        _fire_chain(period_us), schema
-    )
+    block = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_GROUP))
+    placed = seg.select("_key", "_seg", "_t", "_tie", "_pos").repartition(F.col("_key"), block)
+    ordered = placed.sortWithinPartitions("_key", "_seg", "_t", "_tie")
+    fired = ordered.mapInPandas(_fire_chains(period_us), schema)
     return fired.select(F.col("_key").alias(key), F.timestamp_micros("_fire_us").alias("fire_ts"), "cnt")

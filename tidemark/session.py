@@ -7,6 +7,8 @@ order-sensitive operators cut lineage with reliable checkpoints written under
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -36,9 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session; when the SparkContext has no
-    checkpoint directory yet it is pointed at that folder. Raises when the
-    session names none, since a machine-local fallback would not survive the
-    loss of an executor on a cluster.
+    checkpoint directory yet it is pointed at that folder. On a cluster it
+    raises when the session names none, since a machine-local folder would
+    not survive the loss of an executor; in local mode (one machine) a fresh
+    temporary folder is used instead.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -46,9 +49,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        # In local mode every task runs on this machine, so a local folder is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return configured
 
