@@ -13,8 +13,8 @@ arms. Keys are therefore cut into segments at those gaps (found with the
 order-sliced running maximum, so a busy key is not gathered for that step)
 each segment's chain is walked with a binary search per firing. Rows are
 hash-partitioned on (key, block of ``SEGMENTS_PER_GROUP`` segments), so a
-key with many segments is spread over several tasks, sorted within each
-partition and streamed through ``mapInPandas`` in Arrow batches; segments
+key with many segments is spread over several tasks, and streamed as whole
+segments through :func:`tidemark.operators.batches.whole_groups`; segments
 that fire once (the usual case) are handled without a Python loop.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.timecols import Duration, to_ms
+from tidemark.operators.batches import whole_groups
 from tidemark.operators.ordered import running
 
 
@@ -55,46 +56,6 @@ def _segment_firings(key, seg, t, pos, period_us):
     return pd.DataFrame({"_key": np.concatenate(keys), "_fire_us": np.concatenate(fires), "cnt": np.concatenate(counts)})
 
 
-def _fire_chains(period_us: int):
-    """Walk the timer chains of rows sorted by (key, segment, time, tie).
-
-    Batches arrive in that order; the last segment of a batch may continue
-    in the next one, so its rows are held back until the segment is
-    complete.
-    """
-
-    def run(batches):
-        held = None
-        for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            key = pdf["_key"].to_numpy(dtype=object)
-            seg = pdf["_seg"].to_numpy(dtype=np.int64)
-            last = (key == key[-1]) & (seg == seg[-1])
-            held = pdf[last]
-            done = pdf[~last]
-            if len(done):
-                yield _segment_firings(
-                    done["_key"].to_numpy(dtype=object),
-                    done["_seg"].to_numpy(dtype=np.int64),
-                    done["_t"].to_numpy(dtype=np.int64),
-                    done["_pos"].to_numpy(dtype=np.int64),
-                    period_us,
-                )
-        if held is not None and len(held):
-            yield _segment_firings(
-                held["_key"].to_numpy(dtype=object),
-                held["_seg"].to_numpy(dtype=np.int64),
-                held["_t"].to_numpy(dtype=np.int64),
-                held["_pos"].to_numpy(dtype=np.int64),
-                period_us,
-            )
-
-    return run
-
-
 def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Duration) -> DataFrame:
     """One row per timer firing: ``key``, ``fire_ts`` and the lifetime ``cnt``.
 
@@ -122,7 +83,16 @@ def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Du
         ]
     )
     block = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_GROUP))
-    placed = seg.select("_key", "_seg", "_t", "_tie", "_pos").repartition(F.col("_key"), block)
-    ordered = placed.sortWithinPartitions("_key", "_seg", "_t", "_tie")
-    fired = ordered.mapInPandas(_fire_chains(period_us), schema)
+
+    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _segment_firings(
+            pdf["_key"].to_numpy(dtype=object),
+            pdf["_seg"].to_numpy(dtype=np.int64),
+            pdf["_t"].to_numpy(dtype=np.int64),
+            pdf["_pos"].to_numpy(dtype=np.int64),
+            period_us,
+        )
+
+    rows = seg.select("_key", "_seg", "_t", "_tie", "_pos")
+    fired = whole_groups(rows, ["_key", "_seg"], ["_t", "_tie"], fire, schema, [F.col("_key"), block])
     return fired.select(F.col("_key").alias(key), F.timestamp_micros("_fire_us").alias("fire_ts"), "cnt")

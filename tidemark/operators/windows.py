@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import Duration, epoch_ms, floor_to, ms_to_ts, to_ms
+from tidemark.operators.batches import whole_groups
 
 
 def _lit_ms(v: int) -> Column:
@@ -165,3 +166,33 @@ def top_n(
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def window_aggregate(df: DataFrame, keys: list[str], time_col: str, size: Duration, aggs: list[Column]) -> DataFrame:
+    """Incremental user logic per key and tumbling window: any aggregate columns.
+
+    Aggregates combine map-side before the shuffle, so memory per window is
+    the aggregate's, not the window's rows.
+    """
+    return tumbling_agg(df, time_col, size, keys, aggs)
+
+
+def window_apply(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    size: Duration,
+    fn,
+    schema,
+) -> DataFrame:
+    """User logic over all rows of each key and tumbling window.
+
+    ``fn(pdf)`` receives whole windows (all rows of each key and window it
+    contains, usually many windows at once) as a pandas DataFrame with
+    ``window_start`` and ``window_end`` columns (the bounds), and returns a
+    pandas DataFrame matching ``schema``; group by the keys and bounds inside
+    it. A window's rows are bounded by the window length, not by the key's
+    history, so a busy key never piles up in one call.
+    """
+    windowed = with_window(df, time_col, size)
+    return whole_groups(windowed, [*keys, "window_start"], [time_col], fn, schema)

@@ -315,3 +315,38 @@ FROM logins WHERE ip_address IS NOT NULL AND event_type = 'fail'
 GROUP BY ip_address
 """
 
+
+
+def _dwell_profile(pdf):
+    """Per user and window: views, distinct URLs and the median dwell time (needs all rows)."""
+    g = pdf.groupby(["user_id", "window_start", "window_end"], sort=False)
+    out = g.agg(views=("user_id", "size"), urls=("url", "nunique"), median_dwell_ms=("dwell_ms", "median"))
+    out = out.reset_index()
+    out["median_dwell_ms"] = out["median_dwell_ms"].astype("float64")
+    return out[["user_id", "window_start", "window_end", "views", "urls", "median_dwell_ms"]]
+
+
+def window_user_function(spark: SparkSession, base_dir: str, size: Duration = 10 * SECOND) -> DataFrame:
+    """A user function over all rows of each user's tumbling window.
+
+    The example function needs every row of the window (a median), so it
+    runs as vectorised pandas code over batches of whole windows, with the
+    window bounds as columns; incremental logic would use
+    :func:`tidemark.operators.windows.window_aggregate`.
+    """
+    pv = _views(spark, base_dir, ["user_id", "url", "dwell_ms", "ts"]).where(F.col("user_id").isNotNull())
+    schema = (
+        "user_id string, window_start timestamp, window_end timestamp, views bigint, urls bigint, "
+        "median_dwell_ms double"
+    )
+    return W.window_apply(pv, ["user_id"], "ts", size, _dwell_profile, schema)
+
+
+WINDOW_USER_FUNCTION_SQL = """
+WITH b AS (
+  SELECT user_id, url, dwell_ms, epoch_ms(ts) - (((epoch_ms(ts) % 10000) + 10000) % 10000) AS ws
+  FROM page_views WHERE user_id IS NOT NULL)
+SELECT user_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       count(*) AS views, count(DISTINCT url) AS urls, CAST(median(dwell_ms) AS DOUBLE) AS median_dwell_ms
+FROM b GROUP BY user_id, ws
+"""
