@@ -39,12 +39,12 @@ def log_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     does not make an extra empty line. A carriage return before the newline
     stays in the line, as in the landed tables.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder).select(F.col("_metadata.file_path").alias("_path"), "value")
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), "value")
     root = folder.rstrip("/") + "/"
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(
         F.regexp_replace(F.col("_path"), "^.*?" + _escape(root.split("://")[-1]), "").alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"),
