@@ -22,20 +22,29 @@ def route(df: DataFrame, routes: list[tuple[str, Column]], default: str, col: st
     return df.withColumn(col, expr)
 
 
-def write_routes(df: DataFrame, path: str, col: str = "route", schemas: dict[str, list[str]] | None = None, fmt: str = "parquet") -> None:
-    """Write each route to its own folder ``path/<route>``.
+def write_routes(
+    df: DataFrame,
+    path: str,
+    col: str = "route",
+    schemas: dict[str, list[str]] | None = None,
+    fmt: str = "parquet",
+    routes: list[str] | None = None,
+) -> None:
+    """Write each route to its own folder ``path/<col>=<route>``.
 
     With ``schemas``, a route keeps only its listed columns (side outputs
-    with their own shape); other routes keep all columns. One pass writes
-    all routes when no route has its own schema.
+    with their own shape) and is written even when empty; other routes keep
+    all columns. Without ``schemas`` one pass writes all routes. ``routes``
+    names the routes to write; by default the routes present in ``df``.
     """
-    if not schemas:
+    if not schemas and routes is None:
         df.write.mode("overwrite").partitionBy(col).format(fmt).save(path)
         return
-    routes = [r[col] for r in df.select(col).distinct().collect()]
-    for r in routes:
+    if routes is None:
+        routes = [r[col] for r in df.select(col).distinct().collect()]
+    for r in sorted(set(routes) | set(schemas or {})):
         part = df.where(F.col(col) == r)
-        cols = schemas.get(r)
+        cols = (schemas or {}).get(r)
         part = part.select(*cols) if cols else part.drop(col)
         part.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{col}={r}")
 
