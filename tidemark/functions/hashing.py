@@ -1,10 +1,9 @@
 """The 32-bit polynomial string hash (h = 31 * h + c over UTF-16 code units).
 
-Spark's ``hash`` is Murmur3, a different function, so the polynomial hash is
-spelled out as a JVM-side expression: the string is encoded as UTF-16BE, each
-group of four hex digits is one code unit, and the fold keeps ``h`` modulo
-2^32 in a long (so ANSI overflow checks never trip) before mapping it to the
-signed 32-bit range.
+Spark's ``hash`` is Murmur3, a different function. The polynomial hash is
+exactly the JVM's own ``String.hashCode``, so it is computed JVM-side by
+calling ``java.util.Objects.hashCode`` through Spark's ``reflect`` function:
+no Python, and no per-character loop in SQL.
 """
 
 from __future__ import annotations
@@ -14,21 +13,12 @@ from pyspark.sql import functions as F
 
 
 def string_hash_sql(arg: str) -> str:
-    """SQL expression for the signed 32-bit polynomial hash of ``arg``."""
-    hx = f"hex(encode({arg}, 'UTF-16BE'))"
-    fold = (
-        f"aggregate(sequence(0, length({hx}) DIV 4 - 1), CAST(0 AS BIGINT), "
-        f"(h, i) -> pmod(h * 31 + CAST(conv(substr({hx}, i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296))"
-    )
-    unsigned = f"CASE WHEN {arg} = '' THEN CAST(0 AS BIGINT) ELSE {fold} END"
-    return f"CAST(CASE WHEN {unsigned} >= 2147483648 THEN {unsigned} - 4294967296 ELSE {unsigned} END AS INT)"
-
-
-def string_hash(col: Column | str) -> Column:
-    """Column form of :func:`string_hash_sql`; null for a null input."""
-    name = col if isinstance(col, str) else None
-    if name is None:
-        raise TypeError("pass the column name")
+    """SQL expression for the signed 32-bit polynomial hash of ``arg`` (null for null)."""
+    return f"CASE WHEN {arg} IS NULL THEN NULL ELSE CAST(reflect('java.util.Objects', 'hashCode', {arg}) AS INT) END"
+
+
+def string_hash(name: str) -> Column:
+    """Column form of :func:`string_hash_sql` for the column ``name``."""
     return F.expr(string_hash_sql(f"`{name}`"))
 
 

@@ -21,7 +21,7 @@ from tidemark.sources.tables import TABLE_COLUMNS, read_table
 from tidemark.streaming.jobs import to_batch_folders, window_counts_stream
 from tidemark.streaming.sources import replay_folder, table_stream
 
-REPLAY_SLICES = 8
+REPLAY_SLICES = 4
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint
 
 BUCKET_COL = "bucket_key"
 BATCH_COL = "last_batch"
@@ -35,12 +34,10 @@ def merge_counts(target: str, batch: DataFrame, keys: list[str], count_col: str,
     """
     spark = batch.sparkSession
     delta = batch.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
-    touched = [r[0] for r in delta.select(bucket).distinct().collect()]
-    if not touched:
-        return
     incoming = delta.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
     if _exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(bucket).isin(touched))
+        touched = delta.select(bucket).distinct()
+        current = spark.read.parquet(target).join(F.broadcast(touched), bucket, "left_semi")
         applied = current.groupBy(bucket).agg(F.max(BATCH_COL).alias("_applied"))
         fresh = incoming.join(applied, bucket, "left").where(
             F.col("_applied").isNull() | (F.col("_applied") < F.lit(int(batch_id)))
@@ -50,7 +47,11 @@ def merge_counts(target: str, batch: DataFrame, keys: list[str], count_col: str,
         merged = kept.select(*keys, count_col).unionByName(fresh.select(*keys, count_col))
         merged = merged.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
         merged = merged.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-        merged = checkpoint(merged)
+        # The target's own partitions are read above, so stage the result
+        # before overwriting them.
+        staged = f"{target.rstrip('/')}_staging/batch={int(batch_id)}"
+        merged.write.mode("overwrite").parquet(staged)
+        merged = spark.read.parquet(staged)
     else:
         merged = incoming
     (
