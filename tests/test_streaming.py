@@ -36,7 +36,7 @@ def _rows(df, cols):
 def test_word_count_stream_survives_restart(spark, sf0001):
     work = _scratch()
     lines = read_table(spark, sf0001, "raw_lines", ["line_id", "line"])
-    replay_folder(lines, [F.col("line_id")], f"{work}/all", 4)
+    replay_folder(lines, ["line_id"], f"{work}/all", 4)
     schema = lines.schema
     out, ckpt, landing = f"{work}/out", f"{work}/ckpt", f"{work}/landing"
     # First run sees two slices, the restart sees the other two.
@@ -55,7 +55,7 @@ def test_word_count_stream_survives_restart(spark, sf0001):
 def test_window_counts_stream_equals_table(spark, sf0001):
     work = _scratch()
     pv = read_table(spark, sf0001, "page_views", ["seq", "arrival_ts", "user_id", "ts"])
-    replay_folder(pv, [F.col("arrival_ts"), F.col("seq")], f"{work}/landing", 3)
+    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", 3)
     stream = table_stream(spark, f"{work}/landing", pv.schema, 1).where(F.col("user_id").isNotNull())
     counts = jobs.window_counts_stream(stream, "ts", ["user_id"], 5000, 10**9)
     jobs.to_batch_folders(counts, f"{work}/out", f"{work}/ckpt", mode="update").awaitTermination()
@@ -70,7 +70,7 @@ def test_pay_timeout_stream_equals_table(spark, sf0001):
     far = spark.createDataFrame(
         [(-1, "sentinel", -1, "modify")], "event_id long, user_id string, order_id long, event_type string"
     ).withColumn("ts", F.to_timestamp(F.lit("2100-01-01 00:00:00")))
-    replay_folder(ev, [F.col("event_id")], f"{work}/landing", 3)
+    replay_folder(ev, ["event_id"], f"{work}/landing", 3)
     far.write.parquet(f"{work}/landing/slice_99999")
     stream = table_stream(spark, f"{work}/landing", ev.schema, 1).withWatermark("ts", "1 hour")
     out = state.pay_timeout_stream(stream, 15 * 60 * 1000)
@@ -126,9 +126,65 @@ def test_merge_counts_is_idempotent(spark):
 def test_dedup_stream_keeps_first_delivery(spark, sf0001):
     work = _scratch()
     pv = read_table(spark, sf0001, "page_views", ["seq", "event_id", "arrival_ts"])
-    replay_folder(pv, [F.col("arrival_ts"), F.col("seq")], f"{work}/landing", 3)
+    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", 3)
     stream = table_stream(spark, f"{work}/landing", pv.schema, 1)
     jobs.to_batch_folders(jobs.dedup_stream(stream, "event_id"), f"{work}/out", f"{work}/ckpt", mode="append").awaitTermination()
     got = spark.read.parquet(f"{work}/out")
     assert got.count() == pv.select("event_id").distinct().count()
     assert got.select("event_id").distinct().count() == got.count()
+
+
+def test_top_n_stream_equals_table(spark, sf0001):
+    work = _scratch()
+    pv = read_table(spark, sf0001, "page_views", ["seq", "arrival_ts", "url", "ts"]).where(F.col("url").isNotNull())
+    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", 3)
+    # Made-up row far in the future: it closes every real window.
+    far = spark.createDataFrame([(-1, "./closing-row")], "seq long, url string").select(
+        "seq", F.to_timestamp(F.lit("2100-01-01 00:00:00")).alias("arrival_ts"), "url",
+        F.to_timestamp(F.lit("2100-01-01 00:00:00")).alias("ts"),
+    )
+    far.write.parquet(f"{work}/landing/slice_99999")
+    stream = table_stream(spark, f"{work}/landing", pv.schema, 1)
+    top = jobs.top_n_stream(stream, "ts", "url", 10_000, 5_000, 10**9, 2)
+    jobs.to_batch_folders(top, f"{work}/out", f"{work}/ckpt", mode="append").awaitTermination()
+    got = spark.read.parquet(f"{work}/out").where(F.col("url") != "./closing-row")
+    want = windows.sliding_top_urls(spark, sf0001)
+    cols = ["window_start", "rank", "url", "cnt"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_interval_join_stream_equals_table(spark, sf0001):
+    from tidemark.plans import joins
+
+    work = _scratch()
+    creates = read_table(spark, sf0001, "order_events", ["event_id", "user_id", "order_id", "event_type", "ts"])
+    creates = creates.where((F.col("event_type") == "create") & F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
+    creates = creates.select(F.col("event_id").alias("order_event_id"), "order_id", "user_id", F.col("ts").alias("order_ts"))
+    views = read_table(spark, sf0001, "page_views", ["seq", "user_id", "url", "ts"]).where(F.col("user_id").isNotNull())
+    views = views.withColumnRenamed("ts", "view_ts")
+    replay_folder(creates, ["order_ts", "order_event_id"], f"{work}/orders", 2)
+    replay_folder(views, ["view_ts", "seq"], f"{work}/views", 2)
+    o = table_stream(spark, f"{work}/orders", creates.schema, 1)
+    v = table_stream(spark, f"{work}/views", views.schema, 1)
+    j = jobs.interval_join_stream(o, v, "user_id", "order_ts", "view_ts", -5_000, 10_000, 3_600_000, 3_600_000)
+    jobs.to_batch_folders(j, f"{work}/out", f"{work}/ckpt", mode="append").awaitTermination()
+    got = spark.read.parquet(f"{work}/out")
+    want = joins.interval_join_orders_clicks(spark, sf0001)
+    cols = ["order_event_id", "seq"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_stream_lines_rolls_and_commits(spark, sf0001):
+    from tidemark.functions.records import click_line
+    from tidemark.sinks.files import stream_lines
+
+    work = _scratch()
+    pv = read_table(spark, sf0001, "page_views", ["seq", "arrival_ts", "user_id", "url", "ts"])
+    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", 2)
+    stream = table_stream(spark, f"{work}/landing", pv.schema, 1).select(click_line("user_id", "url", "ts").alias("line"))
+    q = stream_lines(stream, f"{work}/out", f"{work}/ckpt", roll_every="1 second", max_records_per_file=1000)
+    q.processAllAvailable()
+    q.stop()
+    back = spark.read.text(f"{work}/out")
+    assert back.count() == pv.count()
+    assert len([f for f in os.listdir(f"{work}/out") if f.endswith(".txt")]) >= 4

@@ -8,7 +8,8 @@ account with a tenth of all rows) turns into a straggler.
 
 Here the rows are first range-partitioned on the order columns into
 ``buckets`` slices of near-equal size, and each slice number is kept as a
-column. A running aggregate is then the combination of
+column (see :func:`order_buckets`). A running aggregate is then the
+combination of
 
 - a window over ``(key, slice)``, bounded by the slice size, and
 - a carry: the aggregate of the key over all earlier slices, from a summary
@@ -21,12 +22,14 @@ lookups use the running row number as a join key instead of ``lag``.
 
 from __future__ import annotations
 
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import checkpoint
 
+
 BUCKET = "_bucket"
 
 _COMBINE = {
@@ -48,14 +51,18 @@ def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def order_buckets(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
+def order_buckets(df: DataFrame, order: list[str], buckets: int | None = None, descending: bool = False) -> DataFrame:
     """Range-partition ``df`` on ``order`` and number the slices in ``_bucket``.
 
-    Slice numbers increase with the order. The result is checkpointed so that
-    every consumer sees the same slice boundaries.
+    Slice numbers increase along the order (descending when asked). Spark
+    samples the order to place the range boundaries, so slices hold about
+    the same number of rows whatever the key distribution. The result is
+    checkpointed so that every consumer sees the same slices and a lost
+    executor recomputes from the checkpoint.
     """
     n = buckets or default_buckets(df)
-    ranged = df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+    sort = [F.col(c).desc() if descending else F.col(c) for c in order]
+    ranged = df.repartitionByRange(n, *sort).withColumn(BUCKET, F.spark_partition_id())
     return checkpoint(ranged)
 
 
@@ -79,12 +86,13 @@ def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 def running(
     df: DataFrame,
     keys: list[str],
-    order: list[Column],
+    order: list[str],
     aggs: dict[str, tuple[str, Column]],
     *,
     exclusive: bool = False,
     buckets: int | None = None,
     bucketed: bool = False,
+    descending: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs``.
 
@@ -93,19 +101,22 @@ def running(
     (nulls form one group) up to and including the row in ``order``, or only
     the rows before it when ``exclusive``. Running sums start at 0; running
     minima and maxima skip nulls and are null when there is nothing to take.
-    ``order`` must be a total order (end it with a unique column).
+    ``order`` names the order columns (ascending, or all descending with
+    ``descending``); it must be a total order (end it with a unique column)
+    and the leading column must be numeric or a timestamp and not null.
 
-    Pass ``bucketed=True`` when ``df`` already came from ``order_buckets``
-    with the same order.
+    Pass ``bucketed=True`` when ``df`` already carries ``_bucket`` from
+    ``order_buckets`` (or an earlier call) with the same order.
     """
-    b = df if bucketed else order_buckets(df, order, buckets)
+    b = df if bucketed else order_buckets(df, order, buckets, descending)
+    sort = [F.col(c).desc() if descending else F.col(c) for c in order]
     b, kcols = _key_columns(b, keys)
     names = list(aggs)
     values = [aggs[n][1].alias(f"_v_{n}") for n in names]
     tmp = b.select("*", *values)
 
     frame_end = -1 if exclusive else Window.currentRow
-    w_local = Window.partitionBy(*kcols, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_local = Window.partitionBy(*kcols, BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, frame_end)
     local = tmp.select("*", *[_AGG[aggs[n][0]](f"_v_{n}").over(w_local).alias(f"_l_{n}") for n in names])
 
     summary = tmp.groupBy(*kcols, BUCKET).agg(*[_AGG[aggs[n][0]](f"_v_{n}").alias(f"_t_{n}") for n in names])
@@ -122,10 +133,10 @@ def running(
     return out
 
 
-def first_by(order: list[Column], value: Column) -> Column:
-    """A struct whose minimum in ``order`` carries the first row's ``value``.
+def first_by(order: list[str], value: Column) -> Column:
+    """A struct whose minimum in ascending ``order`` carries the first row's ``value``.
 
     Use with op ``min`` and read field ``v``; a null ``value`` is kept,
     unlike ``first(ignorenulls)``.
     """
-    return F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], value.alias("v"))
+    return F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)], value.alias("v"))

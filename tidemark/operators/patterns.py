@@ -25,7 +25,7 @@ POS = "_pos"
 RUN = "run_length"
 
 
-def failure_runs(df: DataFrame, key: str, order: list[Column], matches: Column) -> DataFrame:
+def failure_runs(df: DataFrame, key: str, order: list[str], matches: Column) -> DataFrame:
     """Add ``_pos`` (1-based position in the key) and ``run_length``.
 
     ``run_length`` is the number of consecutive rows ending at this one for
@@ -40,7 +40,7 @@ def failure_runs(df: DataFrame, key: str, order: list[Column], matches: Column)
 
 
 def repeated_matches(
-    df: DataFrame, key: str, order: list[Column], matches: Column, n: int, carry: list[str]
+    df: DataFrame, key: str, order: list[str], matches: Column, n: int, carry: list[str]
 ) -> DataFrame:
     """Every ``n`` adjacent rows of a key that all match, overlaps included.
 
@@ -73,8 +73,7 @@ def next_match_within(
     several starts; ends before any start produce nothing.
     """
     later_end = F.when(F.coalesce(is_end, F.lit(False)), F.struct(F.col(ts).alias("ts"), F.col(tie).alias("id")))
-    desc = [F.col(ts).desc(), F.col(tie).desc()]
-    nxt = running(df, [key], desc, {"_next": ("min", later_end)}, exclusive=True)
+    nxt = running(df, [key], [ts, tie], {"_next": ("min", later_end)}, exclusive=True, descending=True)
     starts = nxt.where(F.coalesce(is_start, F.lit(False)))
     paid = F.col("_next").isNotNull() & (F.col("_next.ts") < plus(ts, within))
     return starts.withColumn("status", F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")))

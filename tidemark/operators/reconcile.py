@@ -48,7 +48,7 @@ def reconcile(
     recs = left.select(key, F.lit(0).alias("side"), F.col(left_id).cast("long").alias("rid"), "ts").unionByName(
         right.select(key, F.lit(1).alias("side"), F.col(right_id).cast("long").alias("rid"), "ts")
     )
-    order = [F.col("ts"), F.col("side"), F.col("rid")]
+    order = ["ts", "side", "rid"]
     one = F.lit(1).cast("long")
     prev = F.struct(F.col("ts").alias("ts"), F.col("side").alias("side"), F.col("rid").alias("rid"))
     r1 = running(recs, [key], order, {"_before": ("sum", one), "_prev": ("max", prev)}, exclusive=True)

@@ -49,7 +49,7 @@ def write_routes(
         part.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{col}={r}")
 
 
-def even_partitions(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
+def even_partitions(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """Repartition into ``n`` partitions whose row counts differ by at most one.
 
     Round-robin repartitioning starts every input partition at its own

@@ -19,19 +19,19 @@ def _one() -> Column:
     return F.lit(1).cast("long")
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[Column], name: str = "cnt") -> DataFrame:
+def running_count(df: DataFrame, keys: list[str], order: list[str], name: str = "cnt") -> DataFrame:
     """Number of the key's rows up to and including each row."""
     return running(df, keys, order, {name: ("sum", _one())})
 
 
-def every_nth(df: DataFrame, keys: list[str], order: list[Column], n: int, name: str = "n_views") -> DataFrame:
+def every_nth(df: DataFrame, keys: list[str], order: list[str], n: int, name: str = "n_views") -> DataFrame:
     """The rows whose 1-based position within their key is a multiple of ``n``."""
     counted = running_count(df, keys, order, name)
     return counted.where(F.col(name) % n == 0)
 
 
 def average_every_nth(
-    df: DataFrame, keys: list[str], order: list[Column], value: Column, n: int
+    df: DataFrame, keys: list[str], order: list[str], value: Column, n: int
 ) -> DataFrame:
     """On every ``n``-th row of a key, the truncated mean of all its values so far.
 
@@ -49,7 +49,7 @@ def average_every_nth(
 
 
 def running_min_with_first(
-    df: DataFrame, keys: list[str], order: list[Column], value: str, first_of: str
+    df: DataFrame, keys: list[str], order: list[str], value: str, first_of: str
 ) -> DataFrame:
     """Running minimum of ``value`` (nulls skipped) and ``first_of`` of the key's first row."""
     out = running(
@@ -61,7 +61,7 @@ def running_min_with_first(
     return out.withColumn("_first", F.col("_first.v"))
 
 
-def running_leader(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def running_leader(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """After every row, the key with the most rows so far.
 
     A tie goes to the key that reached the count at the latest row. Every
@@ -71,7 +71,7 @@ def running_leader(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     Adds ``leader`` and ``leader_cnt``.
     """
     counted = running(df, [key], order, {"_cnt": ("sum", _one())})
-    pos = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    pos = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
     standing = F.struct(F.col("_cnt").alias("c"), *pos, F.col(key).alias("k"))
     led = running(counted, [], order, {"_lead": ("max", standing)}, bucketed=True)
     return led.select(
@@ -81,7 +81,7 @@ def running_leader(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     )
 
 
-def count_changelog(df: DataFrame, key: str, order: list[Column], counted: Column) -> DataFrame:
+def count_changelog(df: DataFrame, key: str, order: list[str], counted: Column) -> DataFrame:
     """Changelog of each group's running count of rows where ``counted`` holds.
 
     The group's first row emits ``+I`` with the count; a later row that

@@ -35,7 +35,7 @@ def running_word_count(lines: DataFrame, id_col: str = "line_id", line_col: str
     slices, so a frequent word is not counted in a single task.
     """
     occ = token_occurrences(lines, id_col, line_col)
-    out = running(occ, ["word"], [F.col(id_col), F.col("pos")], {"cnt": ("sum", F.lit(1).cast("long"))})
+    out = running(occ, ["word"], [id_col, "pos"], {"cnt": ("sum", F.lit(1).cast("long"))})
     return out.select(id_col, "pos", "word", "cnt")
 
 

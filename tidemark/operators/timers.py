@@ -66,7 +66,7 @@ def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Du
     rows = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_key"), F.unix_micros(time_col).alias("_t"), F.col(tie).alias("_tie")
     )
-    order = [F.col("_t"), F.col("_tie")]
+    order = ["_t", "_tie"]
     one = F.lit(1).cast("long")
     prev = running(rows, ["_key"], order, {"_before": ("max", F.col("_t"))}, exclusive=True)
     gap = F.col("_t") - F.col("_before") > F.lit(period_us)

@@ -16,7 +16,7 @@ from tidemark.functions.timecols import Duration, epoch_ms, floor_to, ms_to_ts,
 from tidemark.operators.ordered import running
 
 
-def bounded_watermarks(df: DataFrame, order: list[Column], ts: str, delay: Duration) -> DataFrame:
+def bounded_watermarks(df: DataFrame, order: list[str], ts: str, delay: Duration) -> DataFrame:
     """Add ``wm_before`` and ``wm_after`` for a bounded-disorder watermark.
 
     The watermark after a row is the largest ``ts`` so far minus ``delay``
@@ -32,7 +32,7 @@ def bounded_watermarks(df: DataFrame, order: list[Column], ts: str, delay: Durat
     ).drop("_max_before")
 
 
-def marker_watermarks(df: DataFrame, order: list[Column], ts: str, is_marker: Column) -> DataFrame:
+def marker_watermarks(df: DataFrame, order: list[str], ts: str, is_marker: Column) -> DataFrame:
     """Add ``wm_before``: the largest marker ``ts`` before the row, minus 1 ms."""
     seen = running(
         df, [], order, {"_m": ("max", F.when(F.coalesce(is_marker, F.lit(False)), F.col(ts)))}, exclusive=True
@@ -40,7 +40,7 @@ def marker_watermarks(df: DataFrame, order: list[Column], ts: str, is_marker: Co
     return seen.withColumn("wm_before", plus(F.col("_m"), -1)).drop("_m")
 
 
-def supplied_watermarks(df: DataFrame, order: list[Column], watermark: str) -> DataFrame:
+def supplied_watermarks(df: DataFrame, order: list[str], watermark: str) -> DataFrame:
     """Add ``wm_before``: the largest non-null supplied watermark before the row."""
     seen = running(df, [], order, {"wm_before": ("max", F.col(watermark))}, exclusive=True)
     return seen
@@ -69,13 +69,14 @@ def first_reaching(thresholds: DataFrame, values: DataFrame, threshold: str, val
     merged = thresholds.select(F.col(threshold).alias("_x"), F.lit(0).alias("_kind")).unionByName(
         values.select(F.col(value).alias("_x"), F.lit(1).alias("_kind"))
     )
-    order = [F.col("_x").desc(), F.col("_kind").desc()]
-    seen = running(merged, [], order, {out: ("min", F.when(F.col("_kind") == 1, F.col("_x")))})
+    seen = running(
+        merged, [], ["_x", "_kind"], {out: ("min", F.when(F.col("_kind") == 1, F.col("_x")))}, descending=True
+    )
     return seen.where(F.col("_kind") == 0).select(F.col("_x").alias(threshold), out)
 
 
 def window_counts_with_close(
-    df: DataFrame, order: list[Column], ts: str, key: str, size: Duration, delay: Duration
+    df: DataFrame, order: list[str], ts: str, key: str, size: Duration, delay: Duration
 ) -> DataFrame:
     """Per key and tumbling window: rows counted while the window was open,
     and the watermark that closed it.

@@ -142,7 +142,7 @@ def _matched_actions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("action").isNotNull()
     )
     prev = F.struct(F.col("ts").alias("ts"), F.col("action_id").alias("id"), F.col("action").alias("action"))
-    with_prev = running(acts, ["user_id"], [F.col("ts"), F.col("action_id")], {"_prev": ("max", prev)}, exclusive=True)
+    with_prev = running(acts, ["user_id"], ["ts", "action_id"], {"_prev": ("max", prev)}, exclusive=True)
     with_prev = with_prev.where(F.col("_prev").isNotNull())
     rules = read_table(spark, base_dir, "action_rules", ["rule_id", "action1", "action2", "valid_from"])
     return J.as_of_rule_join(

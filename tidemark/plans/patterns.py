@@ -23,7 +23,7 @@ def _is_fail() -> F.Column:
 def login_fail_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three adjacent failed logins of a user in event-time order, overlaps included."""
     m = repeated_matches(
-        _known_logins(spark, base_dir), "user_id", [F.col("ts"), F.col("login_id")], _is_fail(), 3, ["login_id", "ts"]
+        _known_logins(spark, base_dir), "user_id", ["ts", "login_id"], _is_fail(), 3, ["login_id", "ts"]
     )
     s = F.col("steps")
     return m.select(
@@ -63,7 +63,7 @@ FROM r WHERE hit AND run_length >= 3
 def login_fail_repeated(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """A failure repeated ``n`` times in a row, with the matched logins as lists."""
     m = repeated_matches(
-        _known_logins(spark, base_dir), "user_id", [F.col("ts"), F.col("login_id")], _is_fail(), n, ["login_id", "ts"]
+        _known_logins(spark, base_dir), "user_id", ["ts", "login_id"], _is_fail(), n, ["login_id", "ts"]
     )
     return m.select(
         "user_id",
@@ -84,7 +84,7 @@ FROM r WHERE hit AND run_length >= 3
 
 def login_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts on the third and every further consecutive failure, in arrival order."""
-    runs = failure_runs(_known_logins(spark, base_dir), "user_id", [F.col("login_id")], _is_fail())
+    runs = failure_runs(_known_logins(spark, base_dir), "user_id", ["login_id"], _is_fail())
     return runs.where(F.col(RUN) >= 3).select("user_id", "login_id", F.col(RUN).alias("run_length"))
 
 

@@ -80,7 +80,7 @@ SELECT 'action' AS source, action_id AS id, user_id, action AS kind, ts FROM use
 def rebalance_before_write(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
     """All views spread over ``n`` partitions whose sizes differ by at most one."""
     pv = read_table(spark, base_dir, "page_views", TABLE_COLUMNS["page_views"])
-    return even_partitions(pv, n, [F.col("seq")])
+    return even_partitions(pv, n, ["seq"])
 
 
 REBALANCE_BEFORE_WRITE_SQL = "SELECT * FROM page_views"

@@ -14,8 +14,8 @@ from tidemark.operators import running as R
 from tidemark.sources.tables import read_table
 
 
-def _arrival() -> list:
-    return [F.col("arrival_ts"), F.col("seq")]
+def _arrival() -> list[str]:
+    return ["arrival_ts", "seq"]
 
 
 def _known_users(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:

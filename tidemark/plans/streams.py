@@ -30,7 +30,7 @@ def _work_dir(spark: SparkSession, name: str) -> str:
 
 def _replayed_views(spark: SparkSession, base_dir: str, work: str, slices: int) -> DataFrame:
     pv = read_table(spark, base_dir, "page_views", TABLE_COLUMNS["page_views"])
-    replay_folder(pv, [F.col("arrival_ts"), F.col("seq")], f"{work}/landing", slices)
+    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", slices)
     return table_stream(spark, f"{work}/landing", pv.schema, max_files_per_trigger=1)
 
 
@@ -95,7 +95,7 @@ def buffered_chunk_sink(spark: SparkSession, base_dir: str, size: int = 10) -> D
     restart replaces rather than repeats it.
     """
     pv = read_table(spark, base_dir, "page_views", ["seq", "arrival_ts", "user_id", "url", "ts"])
-    chunked = chunk_rows(pv, [F.col("arrival_ts"), F.col("seq")], size)
+    chunked = chunk_rows(pv, ["arrival_ts", "seq"], size)
     return chunked.select("seq", "chunk_id", "chunk_pos", "user_id", "url", "ts")
 
 

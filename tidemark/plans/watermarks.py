@@ -12,8 +12,8 @@ from tidemark.sources.tables import read_table
 MARKER_USER = "u0000000001"
 
 
-def _arrival() -> list:
-    return [F.col("arrival_ts"), F.col("seq")]
+def _arrival() -> list[str]:
+    return ["arrival_ts", "seq"]
 
 
 def _views(spark: SparkSession, base_dir: str, extra: list[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def put_cells(df: DataFrame, factory: Callable, table: str, batch_size: int = 10
     df.select("row_key", "family", "qualifier", "value").foreachPartition(write)
 
 
-def chunk_rows(df: DataFrame, order: list, size: int = 10) -> DataFrame:
+def chunk_rows(df: DataFrame, order: list[str], size: int = 10) -> DataFrame:
     """Number rows into chunks of ``size`` in ``order``: adds ``chunk_id`` and ``chunk_pos``.
 
     Every chunk is full except the last, which holds the remainder. The
@@ -131,7 +131,7 @@ def deliver_chunks(chunked: DataFrame, factory: Callable, columns: list[str]) ->
     rows.foreachPartition(write)
 
 
-def latest_per_key(df: DataFrame, key: str, order: list, value_cols: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: list[str], value_cols: list[str]) -> DataFrame:
     """The last row per key in ``order`` (map-side ``max_by``), for upserts."""
     last = F.max_by(F.struct(*value_cols), F.struct(*order))
     out = df.groupBy(key).agg(last.alias("_l"))

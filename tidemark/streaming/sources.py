@@ -56,7 +56,7 @@ def _escape(text: str) -> str:
     return "\\Q" + text + "\\E"
 
 
-def replay_folder(df: DataFrame, order: list, folder: str, slices: int) -> list[str]:
+def replay_folder(df: DataFrame, order: list[str], folder: str, slices: int) -> list[str]:
     """Write ``df`` as ``slices`` consecutive files in ``order``, oldest first.
 
     A file-watching stream over ``folder`` with ``maxFilesPerTrigger=1``
