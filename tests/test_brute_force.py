@@ -146,3 +146,12 @@ def test_hash_label_unusual_strings(spark):
     assert got["hwj"] == "hwj, hashCode: 103739"
 
 
+
+
+def test_periodic_counts_across_many_blocks(spark, sf001):
+    from tidemark.operators.timers import periodic_counts
+    from tidemark.sources.tables import read_table
+
+    pv = read_table(spark, sf001, "page_views", ["seq", "user_id", "ts"])
+    got = sorted((r[0], _us(r[1]), r[2]) for r in periodic_counts(pv, "user_id", "ts", "seq", 10_000, block_rows=7).collect())
+    assert got == sorted(simulate_periodic(sf001, "ts"))

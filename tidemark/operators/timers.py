@@ -3,60 +3,72 @@
 A key's first row arms a timer at its time plus ``period``; the timer
 fires at that deadline and reports the key's lifetime count of rows up to
 then; the next row after the firing arms a new timer, and rows at or before
-a pending deadline arm nothing. The firing times form a chain that depends
-on the previous firing, so they cannot be found by a window expression.
+a pending deadline arm nothing. Each deadline depends on the previous one,
+so the chain cannot be written as a window expression.
 
-The chain restarts at every gap longer than ``period`` between a key's
-consecutive rows: the last firing before such a gap falls between the row
-before it and that row plus ``period``, so the row after the gap always
-arms. Keys are therefore cut into segments at those gaps (found with the
-order-sliced running maximum, so a busy key is not gathered for that step)
-each segment's chain is walked with a binary search per firing. Rows are
-hash-partitioned on (key, block of ``SEGMENTS_PER_GROUP`` segments), so a
-key with many segments is spread over several tasks, and streamed as whole
-segments through :func:`tidemark.operators.batches.whole_groups`; segments
-that fire once (the usual case) are handled without a Python loop.
+To keep a busy key from landing in one task, each key's rows are cut into
+blocks of at most ``block_rows`` rows by their running position (computed
+slice by slice, see :mod:`tidemark.operators.ordered`). A block's chain
+depends only on the deadline pending when the block starts, so all blocks
+are walked in parallel from an assumed entry deadline, each block's exit
+deadline becomes the next block's entry, and the walk is repeated until no
+entry changes. The equations have one solution and every round settles at
+least one more block of each key, so the result is exact; chains started
+from different points merge within a few steps, so two or three rounds are
+usual. Counts are then read off a running count over rows and firings
+merged in time order.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.timecols import Duration, to_ms
 from tidemark.operators.batches import whole_groups
 from tidemark.operators.ordered import running
+from tidemark.session import checkpoint
 
+BLOCK_ROWS = 1_000_000
 
-SEGMENTS_PER_GROUP = 4096
 
+def _walk_blocks(period_us: int):
+    """Walk the chain of every block in a batch of whole blocks.
 
-def _segment_firings(key, seg, t, pos, period_us):
-    """Firings of whole segments given as sorted arrays (one segment = equal key and seg)."""
-    new = np.r_[True, (seg[1:] != seg[:-1]) | (key[1:] != key[:-1])]
-    first = np.flatnonzero(new)
-    stop = np.r_[first[1:], len(seg)]
-    # A segment whose rows all lie within its first deadline fires once.
-    single = t[stop - 1] - t[first] <= period_us
-    keys = [key[first[single]]]
-    fires = [t[first[single]] + period_us]
-    counts = [pos[stop[single] - 1]]
-    for a, b in zip(first[~single], stop[~single]):
-        i = a
-        while i < b:
-            deadline = t[i] + period_us
-            j = a + int(np.searchsorted(t[a:b], deadline, side="right"))
-            keys.append(key[a : a + 1])
-            fires.append(np.array([deadline], dtype=np.int64))
-            counts.append(pos[j - 1 : j])
-            i = j
-    return pd.DataFrame({"_key": np.concatenate(keys), "_fire_us": np.concatenate(fires), "cnt": np.concatenate(counts)})
+    Rows carry ``_key, _block, _t`` and the block's entry deadline ``_din``
+    (null when nothing is pending). Returns one row per block with the
+    deadlines armed in it and the deadline pending at its end.
+    """
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys, blocks, fires, outs = [], [], [], []
+        for (key, block), g in pdf.groupby(["_key", "_block"], sort=False):
+            t = g["_t"].to_numpy(dtype=np.int64)
+            din = g["_din"].iloc[0]
+            pending = None if pd.isna(din) else int(din)
+            i = 0 if pending is None else int(np.searchsorted(t, pending, side="right"))
+            armed = []
+            while i < len(t):
+                pending = int(t[i]) + period_us
+                armed.append(pending)
+                i = int(np.searchsorted(t, pending, side="right"))
+            keys.append(key)
+            blocks.append(int(block))
+            fires.append(armed)
+            outs.append(pending)
+        return pd.DataFrame(
+            {"_key": keys, "_block": blocks, "_fires": fires, "_dout": pd.array(outs, dtype="Int64")}
+        )
+
+    return walk
 
 
-def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Duration) -> DataFrame:
+def periodic_counts(
+    df: DataFrame, key: str, time_col: str, tie: str, period: Duration, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One row per timer firing: ``key``, ``fire_ts`` and the lifetime ``cnt``.
 
     Rows with a null key are ignored; rows are taken in ``(time_col, tie)``
@@ -66,33 +78,37 @@ def periodic_counts(df: DataFrame, key: str, time_col: str, tie: str, period: Du
     rows = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_key"), F.unix_micros(time_col).alias("_t"), F.col(tie).alias("_tie")
     )
-    order = ["_t", "_tie"]
     one = F.lit(1).cast("long")
-    prev = running(rows, ["_key"], order, {"_before": ("max", F.col("_t"))}, exclusive=True)
-    gap = F.col("_t") - F.col("_before") > F.lit(period_us)
-    starts = F.when(F.col("_before").isNull() | gap, one).otherwise(F.lit(0).cast("long"))
-    seg = running(
-        prev.withColumn("_starts", starts), ["_key"], order, {"_seg": ("sum", F.col("_starts")), "_pos": ("sum", one)},
-        bucketed=True,
-    )
+    zero = F.lit(0).cast("long")
+    positioned = running(rows, ["_key"], ["_t", "_tie"], {"_pos": ("sum", one)})
+    block = F.floor((F.col("_pos") - 1) / F.lit(block_rows)).cast("long").alias("_block")
+    blocked = checkpoint(positioned.select("_key", "_t", "_tie", block))
     schema = T.StructType(
         [
             T.StructField("_key", rows.schema["_key"].dataType),
-            T.StructField("_fire_us", T.LongType()),
-            T.StructField("cnt", T.LongType()),
+            T.StructField("_block", T.LongType()),
+            T.StructField("_fires", T.ArrayType(T.LongType())),
+            T.StructField("_dout", T.LongType()),
         ]
     )
-    block = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_GROUP))
-
-    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _segment_firings(
-            pdf["_key"].to_numpy(dtype=object),
-            pdf["_seg"].to_numpy(dtype=np.int64),
-            pdf["_t"].to_numpy(dtype=np.int64),
-            pdf["_pos"].to_numpy(dtype=np.int64),
-            period_us,
-        )
+    walk = _walk_blocks(period_us)
+    by_block = Window.partitionBy("_key").orderBy("_block")
+    entries = checkpoint(blocked.select("_key", "_block").distinct().withColumn("_din", F.lit(None).cast("long")))
+    while True:
+        fed = blocked.join(entries, ["_key", "_block"])
+        walked = checkpoint(whole_groups(fed, ["_key", "_block"], ["_t", "_tie"], walk, schema))
+        following = checkpoint(walked.select("_key", "_block", F.lag("_dout").over(by_block).alias("_next_din")))
+        moved = following.join(entries, ["_key", "_block"]).where(~F.col("_next_din").eqNullSafe(F.col("_din")))
+        settled = moved.limit(1).count() == 0
+        entries = following.withColumnRenamed("_next_din", "_din")
+        if settled:
+            break
 
-    rows = seg.select("_key", "_seg", "_t", "_tie", "_pos")
-    fired = whole_groups(rows, ["_key", "_seg"], ["_t", "_tie"], fire, schema, [F.col("_key"), block])
-    return fired.select(F.col("_key").alias(key), F.timestamp_micros("_fire_us").alias("fire_ts"), "cnt")
+    fires = walked.select("_key", F.explode("_fires").alias("_t"))
+    merged = rows.select("_key", "_t", F.lit(0).alias("_kind"), F.col("_tie").cast("long").alias("_tie")).unionByName(
+        fires.select("_key", "_t", F.lit(1).alias("_kind"), zero.alias("_tie"))
+    )
+    counts = {"cnt": ("sum", F.when(F.col("_kind") == 0, one).otherwise(zero))}
+    counted = running(merged, ["_key"], ["_t", "_kind", "_tie"], counts)
+    firings = counted.where(F.col("_kind") == 1)
+    return firings.select(F.col("_key").alias(key), F.timestamp_micros("_t").alias("fire_ts"), "cnt")
