@@ -137,3 +137,57 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], value_cols: list[s
     out = df.groupBy(key).agg(last.alias("_l"))
     return out.select(key, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
 
+
+
+def deliver_stream_in_chunks(
+    stream: DataFrame, factory: Callable, columns: list[str], order: list[str], pending_path: str, checkpoint: str, size: int = 10
+):
+    """Deliver a stream in chunks of ``size`` rows; a partial chunk waits for more rows.
+
+    Each micro-batch takes the rows left over by the previous batch (kept
+    under ``pending_path``), numbers them with the new rows in ``order``,
+    delivers the full chunks (ids continue across batches) and keeps the
+    remainder for the next batch. A batch replayed after a restart reads the
+    same leftovers and delivers the same chunk ids, so delivery is
+    idempotent; call :func:`flush_pending_chunks` to deliver a final
+    partial chunk.
+    """
+    spark = stream.sparkSession
+    cols = list(dict.fromkeys([*order, *columns]))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        prev = f"{pending_path.rstrip('/')}/after={batch_id - 1}"
+        base = 0
+        rows = batch.select(*cols)
+        if _path_exists(spark, prev):
+            left = spark.read.parquet(prev)
+            base = left.select(F.max("_base")).first()[0] or 0
+            rows = left.select(*cols).unionByName(rows)
+        chunked = chunk_rows(rows, order, size).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
+        sizes = chunked.groupBy("chunk_id").count()
+        full = chunked.join(sizes.where(F.col("count") == size).select("chunk_id"), "chunk_id", "left_semi")
+        deliver_chunks(full, factory, columns)
+        rest = chunked.join(sizes.where(F.col("count") < size).select("chunk_id"), "chunk_id", "left_semi")
+        n_full = full.select("chunk_id").distinct().count()
+        rest.select(*cols).withColumn("_base", F.lit(base + n_full).cast("long")).write.mode("overwrite").parquet(
+            f"{pending_path.rstrip('/')}/after={batch_id}"
+        )
+
+    return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
+
+
+def flush_pending_chunks(spark, factory: Callable, columns: list[str], order: list[str], pending_path: str, batch_id: int) -> None:
+    """Deliver the rows left pending after ``batch_id`` as a final partial chunk."""
+    path = f"{pending_path.rstrip('/')}/after={batch_id}"
+    if not _path_exists(spark, path):
+        return
+    left = spark.read.parquet(path)
+    base = left.select(F.max("_base")).first()[0] or 0
+    chunked = chunk_rows(left.drop("_base"), order, 10 ** 9).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
+    deliver_chunks(chunked, factory, columns)
+
+
+def _path_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -130,8 +130,19 @@ def ingest_logs(logs: DataFrame, clicks_path: str, quarantine_path: str, checkpo
     return logs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
 
 
-def to_batch_folders(stream: DataFrame, path: str, checkpoint: str, mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's output to ``path/batch=<id>``, replacing it on replay."""
+def to_batch_folders(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    mode: str = "update",
+    available_now: bool = True,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Write each micro-batch's output to ``path/batch=<id>``, replacing it on replay.
+
+    ``available_now`` processes what is there and stops; otherwise the query
+    keeps running, triggered ``every`` interval when given.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
@@ -139,4 +150,100 @@ def to_batch_folders(stream: DataFrame, path: str, checkpoint: str, mode: str =
     writer = stream.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
+
+
+def cumulate_stream(
+    stream: DataFrame, ts: str, keys: list[str], step: Duration, size: Duration, delay: Duration, count_col: str | None = None
+) -> DataFrame:
+    """Cumulating windows on a stream: each step is emitted once the watermark passes it.
+
+    Every row is placed in the ``size/step`` sliding windows of width
+    ``size`` and slide ``step`` that contain it, and only windows that end
+    inside the row's own cycle are kept: window ``[e - size, e)`` with
+    ``e`` in the cycle stands for the cumulating window ``[cycle start, e)``.
+    Each is a real event-time window, so append mode emits it when the
+    watermark passes its end.
+    """
+    size_ms = to_ms(size)
+    if size_ms % to_ms(step):
+        raise ValueError("size must be a multiple of step")
+    w = F.window(ts, _interval(size), _interval(step))
+    counted = F.count(count_col) if count_col else F.count(F.lit(1))
+    placed = stream.withWatermark(ts, _interval(delay)).select("*", w.alias("window"))
+    cycle_of_row = F.floor(F.unix_millis(ts) / F.lit(size_ms))
+    cycle_of_end = F.floor((F.unix_millis(F.col("window.end")) - F.lit(1)) / F.lit(size_ms))
+    same_cycle = placed.where(cycle_of_row == cycle_of_end)
+    out = same_cycle.groupBy("window", *keys).agg(counted.alias("cnt"))
+    start = F.timestamp_millis(F.floor((F.unix_millis(F.col("window.end")) - F.lit(1)) / F.lit(size_ms)) * F.lit(size_ms))
+    return out.select(*keys, start.alias("window_start"), F.col("window.end").alias("window_end"), "cnt")
+
+
+def threshold_alerts_stream(
+    stream: DataFrame, ts: str, key: str, size: Duration, delay: Duration, threshold: int, distinct_col: str
+) -> DataFrame:
+    """Keys with at least ``threshold`` rows in a tumbling window, emitted when it closes.
+
+    Also counts distinct non-null ``distinct_col`` values (distinct counts
+    are not supported on streams, so a set per window is sized instead).
+    """
+    w = F.window(ts, _interval(size))
+    out = (
+        stream.withWatermark(ts, _interval(delay))
+        .groupBy(w.alias("window"), key)
+        .agg(F.count(F.lit(1)).alias("fails"), F.size(F.collect_set(distinct_col)).cast("long").alias("ips"))
+    )
+    return out.where(F.col("fails") >= threshold).select(
+        key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "fails", "ips"
+    )
+
+
+def early_firing_stream(stream: DataFrame, ts: str, keys: list[str], size: Duration, delay: Duration, out: str, checkpoint: str) -> StreamingQuery:
+    """Live window counts, re-emitted every second of processing while windows are open."""
+    counts = window_counts_stream(stream, ts, keys, size, delay)
+    return to_batch_folders(counts, out, checkpoint, mode="update", available_now=False, every="1 second")
+
+
+def history_join_stream(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of two streams over all history: both sides stay in state."""
+    return left.join(right, key)
+
+
+def ordered_concat_stream(stream: DataFrame, key: str, seq: str, value: str, sep: str = ", ") -> DataFrame:
+    """Per key, the values joined with ``sep`` in ``seq`` order, updated per micro-batch.
+
+    Run in ``update`` mode: every micro-batch emits the new value of each
+    key it touched, so the output is a changelog of the concatenation.
+    """
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))))
+    out = stream.groupBy(key).agg(pairs.alias("_p"), F.count(value).alias("n_events"))
+    return out.select(key, F.array_join(F.transform("_p", lambda p: p["v"]), sep).alias("events"), "n_events")
+
+
+def rule_match_stream(actions: DataFrame, rules_path: str, out: str, checkpoint: str, delay: Duration) -> StreamingQuery:
+    """Flag users whose previous and current actions equal the rule active at that time.
+
+    ``actions`` has ``action_id, user_id, action, ts``. Each user's previous
+    action is kept in state (rows are placed in event order once the
+    watermark passes them); every micro-batch re-reads the rule table at
+    ``rules_path``, so rule changes are picked up while the stream runs,
+    and joins it as of the action's time (broadcast after a size check).
+    """
+    from tidemark.operators.joins import as_of_rule_join
+    from tidemark.streaming.state import previous_row_stream
+
+    known = actions.where(F.col("user_id").isNotNull() & F.col("action").isNotNull())
+    pairs = previous_row_stream(known.withWatermark("ts", _interval(delay)), "user_id", "ts", "action_id", "action")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rules = batch.sparkSession.read.parquet(rules_path).select("rule_id", "action1", "action2", "valid_from")
+        matched = as_of_rule_join(
+            batch, rules, "ts", "valid_from", [(F.col("prev_action"), "action1"), (F.col("action"), "action2")]
+        )
+        matched.select(
+            "user_id", "rule_id", "action1", "action2", F.col("prev_action_id"), "action_id", "ts"
+        ).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
+    return pairs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
