@@ -93,6 +93,7 @@ def running(
     buckets: int | None = None,
     bucketed: bool = False,
     descending: bool = False,
+    keep_keys: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs``.
 
@@ -106,11 +107,18 @@ def running(
     and the leading column must be numeric or a timestamp and not null.
 
     Pass ``bucketed=True`` when ``df`` already carries ``_bucket`` from
-    ``order_buckets`` (or an earlier call) with the same order.
+    ``order_buckets`` (or an earlier call) with the same order. A call with
+    ``keep_keys=True`` leaves its internal key columns in the output; a
+    following ``bucketed`` call on the same keys then reuses them, and with
+    them the partitioning on (key, slice), so its window needs no shuffle.
     """
     b = df if bucketed else order_buckets(df, order, buckets, descending)
     sort = [F.col(c).desc() if descending else F.col(c) for c in order]
-    b, kcols = _key_columns(b, keys)
+    reuse = bucketed and all(f"_k{i}" in b.columns and f"_n{i}" in b.columns for i in range(len(keys)))
+    if reuse:
+        kcols = [c for i in range(len(keys)) for c in (f"_k{i}", f"_n{i}")]
+    else:
+        b, kcols = _key_columns(b, keys)
     names = list(aggs)
     values = [aggs[n][1].alias(f"_v_{n}") for n in names]
     tmp = b.select("*", *values)
@@ -126,10 +134,8 @@ def running(
     )
 
     out = local.join(carry, on=[*kcols, BUCKET], how="inner")
-    out = out.select(
-        *[c for c in b.columns if c not in kcols],
-        *[_COMBINE[aggs[n][0]](F.col(f"_l_{n}"), F.col(f"_c_{n}")).alias(n) for n in names],
-    )
+    kept = [c for c in b.columns if keep_keys or c not in kcols]
+    out = out.select(*kept, *[_COMBINE[aggs[n][0]](F.col(f"_l_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])
     return out
 
 

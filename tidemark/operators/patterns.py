@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import Duration, plus
 from tidemark.operators.ordered import running
+from tidemark.session import checkpoint
 
 POS = "_pos"
 RUN = "run_length"
@@ -33,7 +34,8 @@ def failure_runs(df: DataFrame, key: str, order: list[str], matches: Column) ->
     """
     hit = F.coalesce(matches, F.lit(False))
     one = F.lit(1).cast("long")
-    positioned = running(df, [key], order, {POS: ("sum", one)})
+    # The second pass reads this twice (window and carry), so cut the lineage.
+    positioned = checkpoint(running(df, [key], order, {POS: ("sum", one)}, keep_keys=True))
     last_break = F.when(hit, F.lit(0).cast("long")).otherwise(F.col(POS))
     broken = running(positioned, [key], order, {"_lb": ("max", last_break)}, bucketed=True)
     return broken.withColumn(RUN, F.when(hit, F.col(POS) - F.col("_lb")).otherwise(F.lit(0).cast("long"))).drop("_lb")
@@ -47,7 +49,8 @@ def repeated_matches(
     Returns one row per match: ``key``, ``_last_pos`` and ``steps``, an array
     of ``n`` structs (``_pos`` and the ``carry`` columns) in order.
     """
-    runs = failure_runs(df, key, order, matches)
+    # Both the match ends and the rows they fetch come from here.
+    runs = checkpoint(failure_runs(df, key, order, matches).select(key, POS, RUN, *carry))
     ends = runs.where(F.col(RUN) >= n).select(key, F.col(POS).alias("_last_pos"))
     wanted = ends.select(key, "_last_pos", F.explode(F.sequence(F.col("_last_pos") - (n - 1), F.col("_last_pos"))).alias(POS))
     rows = runs.select(key, POS, *carry)

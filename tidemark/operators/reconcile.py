@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import Duration, plus
 from tidemark.operators.ordered import running
+from tidemark.session import checkpoint
 
 MATCHED = "matched"
 LEFT_ALONE = "provider_missing"
@@ -51,7 +52,8 @@ def reconcile(
     order = ["ts", "side", "rid"]
     one = F.lit(1).cast("long")
     prev = F.struct(F.col("ts").alias("ts"), F.col("side").alias("side"), F.col("rid").alias("rid"))
-    r1 = running(recs, [key], order, {"_before": ("sum", one), "_prev": ("max", prev)}, exclusive=True)
+    r1 = running(recs, [key], order, {"_before": ("sum", one), "_prev": ("max", prev)}, exclusive=True, keep_keys=True)
+    r1 = checkpoint(r1)
     r1 = r1.withColumn("_pos", F.col("_before") + 1)
     follows = (
         F.col("_prev").isNotNull()
@@ -62,7 +64,8 @@ def reconcile(
     r2 = running(r1.withColumn("_follows", follows), [key], order, {"_sb": ("max", stretch_break)}, bucketed=True)
     r2 = r2.withColumn("_matches_prev", ((F.col("_pos") - F.col("_sb")) % 2) == 1)
 
-    base = r2.select(key, "_pos", "side", "rid", "ts", "_matches_prev")
+    # Both the pending records and their successors come from here.
+    base = checkpoint(r2.select(key, "_pos", "side", "rid", "ts", "_matches_prev"))
     pending = base.where(~F.col("_matches_prev"))
     successor = base.select(
         key,

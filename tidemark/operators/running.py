@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import first_by, running
+from tidemark.session import checkpoint
 
 
 def _one() -> Column:
@@ -70,7 +71,7 @@ def running_leader(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     up to ``i``, so the leader is a global running maximum of that struct.
     Adds ``leader`` and ``leader_cnt``.
     """
-    counted = running(df, [key], order, {"_cnt": ("sum", _one())})
+    counted = checkpoint(running(df, [key], order, {"_cnt": ("sum", _one())}))
     pos = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
     standing = F.struct(F.col("_cnt").alias("c"), *pos, F.col(key).alias("k"))
     led = running(counted, [], order, {"_lead": ("max", standing)}, bucketed=True)
