@@ -163,9 +163,8 @@ def test_chunked_stream_delivers_every_row_once(spark, sf0001):
     factory = ChunkFactory(f"{work}/chunks")
     q = stores.deliver_stream_in_chunks(stream, factory, ["seq"], ["arrival_ts", "seq"], f"{work}/pending", f"{work}/ckpt")
     q.processAllAvailable()
-    last = q.lastProgress["batchId"]
     q.stop()
-    stores.flush_pending_chunks(spark, factory, ["seq"], ["arrival_ts", "seq"], f"{work}/pending", last)
+    stores.flush_pending_chunks(spark, factory, ["seq"], ["arrival_ts", "seq"], f"{work}/pending")
     delivered = []
     sizes = []
     for name in sorted(os.listdir(f"{work}/chunks")):

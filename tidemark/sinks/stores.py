@@ -176,17 +176,31 @@ def deliver_stream_in_chunks(
     return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
 
 
-def flush_pending_chunks(spark, factory: Callable, columns: list[str], order: list[str], pending_path: str, batch_id: int) -> None:
-    """Deliver the rows left pending after ``batch_id`` as a final partial chunk."""
-    path = f"{pending_path.rstrip('/')}/after={batch_id}"
-    if not _path_exists(spark, path):
+def flush_pending_chunks(spark, factory: Callable, columns: list[str], order: list[str], pending_path: str) -> None:
+    """Deliver the rows left pending by the latest micro-batch as a final partial chunk."""
+    latest = _latest_pending(spark, pending_path)
+    if latest is None:
         return
-    left = spark.read.parquet(path)
+    left = spark.read.parquet(latest)
     base = left.select(F.max("_base")).first()[0] or 0
-    chunked = chunk_rows(left.drop("_base"), order, 10 ** 9).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
+    chunked = chunk_rows(left.drop("_base"), order, 10**9).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
     deliver_chunks(chunked, factory, columns)
 
 
+def _latest_pending(spark, pending_path: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(pending_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("after="):
+            ids.append(int(name.split("=", 1)[1]))
+    return f"{pending_path.rstrip('/')}/after={max(ids)}" if ids else None
+
+
 def _path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
