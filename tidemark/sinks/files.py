@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-ONE_GIB = 1 << 30
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", max_records_per_file: int = 0, mode: str = "overwrite") -> None:

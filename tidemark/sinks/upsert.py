@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-BUCKET_COL = "bucket_key"
 BATCH_COL = "last_batch"
 
 
