@@ -53,6 +53,12 @@ def plus(ts: Column | str, d: Duration) -> Column:
     return F.timestamp_micros(F.unix_micros(col) + F.lit(to_ms(d) * 1000).cast("long"))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def add_time_bucket_columns(df, ts: str, size: Duration, delay: Duration):
     """Add ``ts_ms``, ``bucket_start``, ``bucket_end`` and ``deadline``."""
     ms = epoch_ms(ts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql_functions import register_concat_in_order
+from tidemark.functions.timecols import utc_date
 from tidemark.sources.tables import distinct_order_events, read_table
 
 
@@ -48,20 +49,20 @@ def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     zero = F.lit(0).cast("long")
     pv = read_table(spark, base_dir, "page_views", ["user_id", "url", "ts"]).where(F.col("user_id").isNotNull())
-    views = pv.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+    views = pv.groupBy("user_id", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("views"), F.countDistinct("url").alias("urls")
     )
     ev = read_table(spark, base_dir, "order_events", ["user_id", "order_id", "event_type", "ts"]).where(
         F.col("user_id").isNotNull() & F.col("event_type").isin("create", "pay")
     )
-    orders = ev.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+    orders = ev.groupBy("user_id", utc_date("ts").alias("day")).agg(
         F.countDistinct(F.when(F.col("event_type") == "create", F.col("order_id"))).alias("created"),
         F.countDistinct(F.when(F.col("event_type") == "pay", F.col("order_id"))).alias("paid"),
     )
     lg = read_table(spark, base_dir, "logins", ["user_id", "event_type", "ts"]).where(
         F.col("user_id").isNotNull() & (F.col("event_type") == "fail")
     )
-    fails = lg.groupBy("user_id", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("failed_logins"))
+    fails = lg.groupBy("user_id", utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("failed_logins"))
     cols = ["views", "urls", "created", "paid", "failed_logins"]
 
     def widen(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import SECOND, Duration
+from tidemark.functions.timecols import SECOND, Duration, utc_date
 from tidemark.operators import joins as J
 from tidemark.operators.ordered import running
 from tidemark.operators.reconcile import reconcile
@@ -133,7 +133,7 @@ def payment_reconciliation(spark: SparkSession, base_dir: str, wait: Duration =
 def reconciliation_daily_summary(spark: SparkSession, base_dir: str, wait: Duration = 5 * SECOND) -> DataFrame:
     """Daily counts of matched payments and of records missing their counterpart."""
     rep = payment_reconciliation(spark, base_dir, wait)
-    day = F.to_date(F.coalesce(F.col("app_ts"), F.col("provider_ts")))
+    day = utc_date(F.coalesce(F.col("app_ts"), F.col("provider_ts")))
     return rep.groupBy(day.alias("day"), "status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -176,7 +176,7 @@ SELECT user_id, rule_id, action1, action2, prev_action_id, action_id, ts FROM m
 def rule_match_counts_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily number of rule matches per rule."""
     m = _matched_actions(spark, base_dir)
-    return m.groupBy(F.to_date("ts").alias("day"), "rule_id").agg(F.count(F.lit(1)).alias("matches"))
+    return m.groupBy(utc_date("ts").alias("day"), "rule_id").agg(F.count(F.lit(1)).alias("matches"))
 
 
 RULE_MATCH_COUNTS_BY_DAY_SQL = f"""
