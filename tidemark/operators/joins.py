@@ -82,8 +82,8 @@ def window_cogroup(
 def versioned(rules: DataFrame, valid_from: str) -> DataFrame:
     """Add ``_valid_to``: the next version's ``valid_from`` (null for the last).
 
-    Rule tables are small by contract; their size is checked before they
-    are broadcast by :func:`as_of_rule_join`.
+    Rule tables hold a handful of versions; their size is checked before
+    they are broadcast by :func:`as_of_rule_join`.
     """
     nxt = F.lead(valid_from).over(Window.orderBy(valid_from))
     return rules.withColumn("_valid_to", nxt)

@@ -36,7 +36,7 @@ def merge_counts(target: str, batch: DataFrame, keys: list[str], count_col: str,
     incoming = delta.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
     if _exists(spark, target):
         touched = delta.select(bucket).distinct()
-        current = spark.read.parquet(target).join(F.broadcast(touched), bucket, "left_semi")
+        current = spark.read.parquet(target).join(touched, bucket, "left_semi")
         applied = current.groupBy(bucket).agg(F.max(BATCH_COL).alias("_applied"))
         fresh = incoming.join(applied, bucket, "left").where(
             F.col("_applied").isNull() | (F.col("_applied") < F.lit(int(batch_id)))
