@@ -107,10 +107,12 @@ def simulate_periodic(base, time_col, period_us=10_000_000):
     return out
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,col", [(timers.periodic_user_count, "ts"), (timers.periodic_user_count_wall_clock, "arrival_ts")])
-def test_periodic_counts(spark, sf001, fn, col):
-    got = sorted((r[0], _us(r[1]), r[2]) for r in fn(spark, sf001).collect())
-    assert got == sorted(simulate_periodic(sf001, col))
+def test_periodic_counts(spark, sf001, odd_dir, scale, fn, col):
+    base = sf001 if scale == "sf0.01" else odd_dir
+    got = sorted((r[0], _us(r[1]), r[2]) for r in fn(spark, base).collect())
+    assert got == sorted(simulate_periodic(base, col))
 
 
 def java_hash(s: str) -> int:
@@ -121,9 +123,11 @@ def java_hash(s: str) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
-def test_hash_label_udf(spark, sf001):
-    rows = records.hash_label_udf(spark, sf001).collect()
-    pv = _read(sf001, "page_views").set_index("seq")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hash_label_udf(spark, sf001, odd_dir, scale):
+    base = sf001 if scale == "sf0.01" else odd_dir
+    rows = records.hash_label_udf(spark, base).collect()
+    pv = _read(base, "page_views").set_index("seq")
     for r in rows:
         user = pv.loc[r["seq"], "user_id"]
         if user is None or pd.isna(user):

@@ -188,3 +188,15 @@ def test_stream_lines_rolls_and_commits(spark, sf0001):
     back = spark.read.text(f"{work}/out")
     assert back.count() == pv.count()
     assert len([f for f in os.listdir(f"{work}/out") if f.endswith(".txt")]) >= 4
+
+
+def test_late_dropping_counts_never_exceed_table_counts(spark, sf0001):
+    from tidemark.plans import streams
+
+    live = streams.streaming_late_dropping_counts(spark, sf0001, size=10_000, delay=5_000, slices=3)
+    full = windows.window_click_counts(spark, sf0001, size=10_000)
+    joined = live.join(full.withColumnRenamed("cnt", "all_cnt"), ["user_id", "window_start"], "left")
+    assert joined.where(F.col("all_cnt").isNull() | (F.col("cnt") > F.col("all_cnt"))).count() == 0
+    # With a delay longer than any disorder nothing is late, so the counts are the table counts.
+    relaxed = streams.streaming_late_dropping_counts(spark, sf0001, size=10_000, delay=10**10, slices=3)
+    assert _rows(relaxed, ["user_id", "window_start", "cnt"]) == _rows(full, ["user_id", "window_start", "cnt"])
