@@ -105,7 +105,7 @@ def average_every_fifth(spark: SparkSession, base_dir: str, n: int = 5) -> DataF
 
 
 AVERAGE_EVERY_FIFTH_SQL = """
-SELECT seq, user_id, n_views, CAST(trunc(s / n_views) AS BIGINT) AS avg_ts_ms FROM (
+SELECT seq, user_id, n_views, CAST(s // n_views AS BIGINT) AS avg_ts_ms FROM (
   SELECT seq, user_id,
          count(*) OVER (PARTITION BY user_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS n_views,
          sum(CAST(epoch_ms(ts) AS HUGEINT)) OVER (PARTITION BY user_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS s
