@@ -159,3 +159,13 @@ def test_periodic_counts_across_many_blocks(spark, sf001):
     pv = read_table(spark, sf001, "page_views", ["seq", "user_id", "ts"])
     got = sorted((r[0], _us(r[1]), r[2]) for r in periodic_counts(pv, "user_id", "ts", "seq", 10_000, block_rows=7).collect())
     assert got == sorted(simulate_periodic(sf001, "ts"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_registered_concat_aggregate_matches_listagg(spark, sf001, odd_dir, scale):
+    from tidemark.plans import aggregates
+
+    base = sf001 if scale == "sf0.01" else odd_dir
+    via_udaf = {r["order_id"]: (r["events"], r["n_events"]) for r in aggregates.order_event_concat_sql(spark, base).collect()}
+    via_listagg = {r["order_id"]: (r["events"], r["n_events"]) for r in aggregates.order_event_concat_udaf(spark, base).collect()}
+    assert via_udaf == via_listagg

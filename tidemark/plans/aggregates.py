@@ -28,9 +28,15 @@ def order_event_concat_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = distinct_order_events(read_table(spark, base_dir, "order_events", ["event_id", "order_id", "event_type"]))
     ev.createOrReplaceTempView("order_events")
     fn = register_concat_in_order(spark)
+    # A grouped pandas aggregate cannot share its GROUP BY with built-in
+    # aggregates, so the count is a second aggregate joined on the key.
     return spark.sql(
-        f"SELECT order_id, {fn}(event_id, event_type) AS events, count(event_type) AS n_events "
-        "FROM order_events GROUP BY order_id"
+        f"""
+        SELECT c.order_id, c.events, n.n_events
+        FROM (SELECT order_id, {fn}(event_id, event_type) AS events FROM order_events GROUP BY order_id) c
+        JOIN (SELECT order_id, count(event_type) AS n_events FROM order_events GROUP BY order_id) n
+          ON c.order_id = n.order_id
+        """
     )
 
 
