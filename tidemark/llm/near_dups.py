@@ -17,6 +17,7 @@ alone. Rows that share an id count as one document with several texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ MISS = 1e-6
 BATCH = 40
 # Classes of one band are compared in chunks of this many.
 CHUNK = 4_000
+# Rows of small bands that one task compares, and pairs that it compares at once.
+TASK_ROWS = 20_000
+PAIRS = 200_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +96,7 @@ def _binary(data: bytes, width: int) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(data) // width, [None, pa.py_buffer(data)]).cast(pa.binary())
 
 
+@cache
 def least_matches() -> np.ndarray:
     """After each batch of compared values, the fewest matches with which a pair stays.
 
@@ -111,13 +116,12 @@ def least_matches() -> np.ndarray:
     return np.array(out)
 
 
-def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Numbers of the row pairs of two sketch arrays that survive all batches."""
-    rest = np.arange(len(left))
-    matches = np.zeros(len(left), np.int64)
+def _alike(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (row a of ``left``, row b of ``right``) survive all batches, as positions in ``a``."""
+    rest, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
     for i, least in enumerate(least_matches()):
         part = slice(i * BATCH, (i + 1) * BATCH)
-        matches = matches + (left[rest, part] == right[rest, part]).sum(1)
+        matches = matches + (left[a[rest], part] == right[b[rest], part]).sum(1)
         stay = matches >= least
         rest, matches = rest[stay], matches[stay]
     return rest
@@ -130,7 +134,8 @@ def _sketches(column: pa.Array) -> np.ndarray:
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            yield batch.select(["a", "b"]).take(pa.array(_alike(_sketches(batch["sketch_a"]), _sketches(batch["sketch_b"]))))
+            rows = np.arange(len(batch))
+            yield batch.select(["a", "b"]).take(pa.array(_alike(_sketches(batch["sketch_a"]), rows, _sketches(batch["sketch_b"]), rows)))
 
 
 def _across(table: pa.Table) -> pa.Table:
@@ -138,13 +143,18 @@ def _across(table: pa.Table) -> pa.Table:
     table = table.sort_by("band")
     band, ids, component = (table[c].to_numpy() for c in ("band", "doc_id", "component"))
     sketches = _sketches(table["sketch"])
-    ends = np.searchsorted(band, band, "right")
-    pairs, rows, step = [np.zeros((0, 2), np.int64)], np.arange(len(band)), 1
-    while len(rows := rows[rows + step < ends[rows]]):
-        apart = rows[component[rows] != component[rows + step]]
-        alike = apart[_alike(sketches[apart], sketches[apart + step])]
-        pairs.append(np.sort(np.stack([ids[alike], ids[alike + step]], 1), 1))
-        step += 1
+    partners = np.searchsorted(band, band, "right") - np.arange(len(band)) - 1  # later rows of the same band
+    upto = np.cumsum(partners)
+    pairs, at = [np.zeros((0, 2), np.int64)], 0
+    while at < len(band):
+        to = max(at + 1, int(np.searchsorted(upto, upto[at] - partners[at] + PAIRS)))
+        left = np.repeat(np.arange(at, to), partners[at:to])
+        right = left + 1 + np.arange(len(left)) - np.repeat(upto[at:to] - partners[at:to] - upto[at] + partners[at], partners[at:to])
+        apart = component[left] != component[right]
+        left, right = left[apart], right[apart]
+        alike = _alike(sketches, left, sketches, right)
+        pairs.append(np.sort(np.stack([ids[left[alike]], ids[right[alike]]], 1), 1))
+        at = to
     a, b = np.unique(np.concatenate(pairs), axis=0).T
     return pa.table({"a": a, "b": b})
 
@@ -228,7 +238,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), last + 1)
     other = F.explode(F.when(last == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), last), own)))
     chunked = open_rows.withColumn("own", own).withColumn("other", other)
-    task = F.when(F.col("n") <= CHUNK, F.pmod("band", F.lit(997))).otherwise(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")))
+    task = F.when(F.col("n") <= CHUNK, F.pmod("band", F.lit(shared.count() // TASK_ROWS + 1))).otherwise(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")))
     across = chunked.select(task.alias("task"), "band", "doc_id", "component", "sketch").groupBy("task").applyInArrow(_across, "a long, b long").distinct()
     linked = stored(components(near.union(links(across))), "components")
 

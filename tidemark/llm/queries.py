@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, near_dups, packing, pii, quality, token_files, toxicity
+from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity
 from tidemark.llm.encoding import token_ids
 from tidemark.llm.storage import shared_folder, stored
 from tidemark.sources.tables import read_table
@@ -75,3 +75,12 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and the one document of each that stays."""
     return near_dups.find_near_duplicates(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model trained on six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    model = ngram_lm.train(docs.where(~held_out))
+    scored = ngram_lm.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
