@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity
+from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, warc
 from tidemark.llm.encoding import token_ids
 from tidemark.llm.storage import shared_folder, stored
 from tidemark.sources.tables import read_table
@@ -84,3 +84,10 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     model = ngram_lm.train(docs.where(~held_out))
     scored = ngram_lm.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives and report the records read back from them."""
+    folder = shared_folder(spark, "warc")
+    warc.write_warc(read_table(spark, base_dir, "pages", ["page_id", "url", "html"]), folder)
+    return warc.page_records(warc.read_warc(spark, folder)).drop("url", "html")
