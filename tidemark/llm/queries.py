@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, warc
+from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, vectors, warc
 from tidemark.llm.encoding import token_ids
 from tidemark.llm.storage import shared_folder, stored
 from tidemark.sources.tables import read_table
@@ -91,3 +91,9 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = shared_folder(spark, "warc")
     warc.write_warc(read_table(spark, base_dir, "pages", ["page_id", "url", "html"]), folder)
     return warc.page_records(warc.read_warc(spark, folder)).drop("url", "html")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    embeddings = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])
+    return vectors.nearest(embeddings, embeddings.where("vec_id % 100 = 0"))
