@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import free_shuffles, stored
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -55,6 +55,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
         *("WARC-Payload-Digest: sha1:", F.col("digest"), "\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: ", F.octet_length(block).cast("string"), END, block),
     )
     rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(folder)
+    free_shuffles(pages.sparkSession)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +92,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder: file, start, header (text) and block (binary)."""
     lines = spark.read.option("lineSep", MAGIC).text(folder)
     lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("value"))
-    found = stored(lines.mapInArrow(_candidates, "file string, block long, place long, size long, span long, value binary"), "warc-candidates")
+    lines = lines.mapInArrow(_candidates, "file string, block long, place long, size long, span long, value binary")
+    found = stored(lines.drop("value"), "warc-candidates")
 
     blocks = found.groupBy("file", "block").agg(F.sum("size").alias("size"))
     # The part before the first magic line of a file is empty, but counted with a magic line of its own.
     before = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size") - len(MAGIC)
     blocks = blocks.select("file", "block", before.alias("before"))
-    placed = found.drop("value").join(blocks, ["file", "block"]).withColumn("start", F.col("before") + F.col("place")).where("start >= 0")
+    placed = found.join(blocks, ["file", "block"]).withColumn("start", F.col("before") + F.col("place")).where("start >= 0")
     placed = stored(placed.select("file", "block", "place", "start", (F.col("start") + F.col("span")).alias("next")), "warc-starts")
     real = reached(placed.where("next is not null")).withColumn("record", F.col("start"))
 
@@ -105,7 +107,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     record = F.last("record", ignorenulls=True).over(order)
     parts = placed.join(real, ["file", "start"], "left").select("file", "block", "place", "start", record.alias("record"))
     parts = parts.withColumn("n", F.count("*").over(Window.partitionBy("file", "record"))).where("record is not null")
-    pieces = found.select("file", "block", "place", "value").join(parts, ["file", "block", "place"])
+    pieces = stored(lines.select("file", "block", "place", "value").join(parts, ["file", "block", "place"]), "warc-pieces")
     alone = pieces.where("n = 1").select("file", "record", "value")
     split = F.sort_array(F.collect_list(F.struct("start", "value")))
     several = pieces.where("n > 1").groupBy("file", "record").agg(split.alias("x"))
