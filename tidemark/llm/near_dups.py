@@ -35,9 +35,9 @@ BANDS, ROWS = 40, 5
 MISS = 1e-6
 BATCH = 40
 # Classes of one band are compared in chunks of this many.
-CHUNK = 4_000
+CHUNK = 2_000
 # Rows of small bands that one task compares, and pairs that it compares at once.
-TASK_ROWS = 20_000
+TASK_ROWS = 4_000
 PAIRS = 200_000
 
 
@@ -116,15 +116,15 @@ def least_matches() -> np.ndarray:
     return np.array(out)
 
 
-def _alike(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which of the pairs (row a of ``left``, row b of ``right``) survive all batches, as positions in ``a``."""
+def _alike(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs (row a of ``left``, row b of ``right``) survive all batches, as positions in ``a``, and their matches."""
     rest, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
     for i, least in enumerate(least_matches()):
         part = slice(i * BATCH, (i + 1) * BATCH)
         matches = matches + (left[a[rest], part] == right[b[rest], part]).sum(1)
         stay = matches >= least
         rest, matches = rest[stay], matches[stay]
-    return rest
+    return rest, matches
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
@@ -135,37 +135,58 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             rows = np.arange(len(batch))
-            yield batch.select(["a", "b"]).take(pa.array(_alike(_sketches(batch["sketch_a"]), rows, _sketches(batch["sketch_b"]), rows)))
+            yield batch.select(["a", "b"]).take(pa.array(_alike(_sketches(batch["sketch_a"]), rows, _sketches(batch["sketch_b"]), rows)[0]))
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= MIN_PERCENT * (len(a) + len(b) - common)
 
 
 def _across(table: pa.Table) -> pa.Table:
-    """Surviving pairs of classes that share a band but no component, among rows (band, doc_id, component, sketch)."""
+    """Links that join the components of classes sharing a band, among rows (band, doc_id, component, bands, sketch, shingles).
+
+    Likely pairs are confirmed from the best match down, unless links found before
+    already join them. A pair that shares several bands is compared in the first alone.
+    """
     table = table.sort_by("band")
     band, ids, component = (table[c].to_numpy() for c in ("band", "doc_id", "component"))
-    sketches = _sketches(table["sketch"])
+    bands = np.concatenate([c.flatten().to_numpy() for c in table["bands"].chunks]).reshape(len(band), BANDS)
+    sketches, sets = _sketches(table["sketch"]), [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    group = {c: c for c in component.tolist()}
+
+    def root(c: int) -> int:
+        while group[c] != c:
+            group[c] = c = group[group[c]]
+        return c
+
     partners = np.searchsorted(band, band, "right") - np.arange(len(band)) - 1  # later rows of the same band
     upto = np.cumsum(partners)
-    pairs, at = [np.zeros((0, 2), np.int64)], 0
+    links, at = [], 0
     while at < len(band):
         to = max(at + 1, int(np.searchsorted(upto, upto[at] - partners[at] + PAIRS)))
         left = np.repeat(np.arange(at, to), partners[at:to])
         right = left + 1 + np.arange(len(left)) - np.repeat(upto[at:to] - partners[at:to] - upto[at] + partners[at], partners[at:to])
         apart = component[left] != component[right]
         left, right = left[apart], right[apart]
-        alike = _alike(sketches, left, sketches, right)
-        pairs.append(np.sort(np.stack([ids[left[alike]], ids[right[alike]]], 1), 1))
+        shared = bands[left] == bands[right]
+        first = bands[left, shared.argmax(1)] == band[left] if len(left) else apart[:0]
+        left, right = left[first], right[first]
+        alike, matches = _alike(sketches, left, sketches, right)
+        for i in alike[np.argsort(-matches, kind="stable")].tolist():
+            a, b = left[i], right[i]
+            one, other = root(int(component[a])), root(int(component[b]))
+            if one != other and _similar(sets[a], sets[b]):
+                group[one] = other
+                links.append((int(ids[a]), int(ids[b])))
         at = to
-    a, b = np.unique(np.concatenate(pairs), axis=0).T
-    return pa.table({"a": a, "b": b})
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for a, b in zip(batch["set_a"], batch["set_b"], strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * common >= MIN_PERCENT * (len(a) + len(b) - common))
+        sets = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch[c]] for c in ("set_a", "set_b"))
+        keep = [_similar(a, b) for a, b in zip(*sets, strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -205,6 +226,21 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str, name: str) -> Dat
     return pairs
 
 
+def _missing_links(shared: DataFrame, joined: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between classes that share a band but are in different components so far."""
+    labelled = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_rows = labelled.join(mixed.select("band"), "band", "left_semi")
+    last = F.floor((F.col("n") - 1) / CHUNK)
+    own = F.pmod(F.xxhash64("doc_id"), last + 1)
+    other = F.explode(F.when(last == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), last), own)))
+    chunked = open_rows.withColumn("own", own).withColumn("other", other)
+    small = F.pmod("band", F.lit(shared.count() // TASK_ROWS + 1))
+    task = F.when(F.col("n") <= CHUNK, small).otherwise(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")))
+    rows = chunked.select(task.alias("task"), "band", "doc_id", "component").join(classes.select("doc_id", "bands", "sketch"), "doc_id").join(sets, "doc_id")
+    return rows.groupBy("task").applyInArrow(_across, "a long, b long")
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
@@ -224,23 +260,11 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     # The sets of classes that share a band; a repeated id keeps the set of the class.
     sets = stored(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
 
-    def links(likely: DataFrame) -> DataFrame:
-        return _with_both(likely, sets, "shingles", "set").mapInArrow(_confirmed, "a long, b long")
-
     stars = shared.where("doc_id > least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near = stored(links(_with_both(stars, classes, "sketch", "sketch").mapInArrow(_likely, "a long, b long")), "links")
+    likely = _with_both(stars, classes, "sketch", "sketch").mapInArrow(_likely, "a long, b long")
+    near = stored(_with_both(likely, sets, "shingles", "set").mapInArrow(_confirmed, "a long, b long"), "links")
     joined = components(near)
-
-    labelled = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = labelled.join(mixed.select("band"), "band", "left_semi").join(classes.select("doc_id", "sketch"), "doc_id")
-    last = F.floor((F.col("n") - 1) / CHUNK)
-    own = F.pmod(F.xxhash64("doc_id"), last + 1)
-    other = F.explode(F.when(last == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), last), own)))
-    chunked = open_rows.withColumn("own", own).withColumn("other", other)
-    task = F.when(F.col("n") <= CHUNK, F.pmod("band", F.lit(shared.count() // TASK_ROWS + 1))).otherwise(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")))
-    across = chunked.select(task.alias("task"), "band", "doc_id", "component", "sketch").groupBy("task").applyInArrow(_across, "a long, b long").distinct()
-    linked = stored(components(near.union(links(across))), "components")
+    linked = stored(components(near.union(_missing_links(shared, joined, classes, sets))), "components")
 
     members = classes.select("same", F.col("doc_id").alias("class_id")).join(linked.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     members = members.select("same", F.coalesce("component_id", "class_id").alias("component_id"))

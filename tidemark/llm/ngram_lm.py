@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import discard, stored
 from tidemark.llm.words import blocks, mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
@@ -93,8 +93,8 @@ def _bucket_bits(docs: DataFrame) -> int:
     return max(1, (size // 6 // BUCKET_TOKENS).bit_length())
 
 
-def _counted(docs: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
-    """Counts of words (word, n), and of bigrams (history, word, n, types).
+def _counted(docs: DataFrame, bits: int) -> DataFrame:
+    """Counts of words, in rows (null, word, n, 1), and of bigrams, in rows (history, word, n, types).
 
     Bigrams seen once are only counted, in rows without words.
     """
@@ -125,9 +125,7 @@ def _counted(docs: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
         return pa.table([pa.concat_arrays(c) for c in zip(often, once)], ["history", "word", "n", "types"])
 
     parts = docs.select("text").mapInArrow(partial, "bucket int, counts binary").groupBy("bucket")
-    rows = stored(parts.applyInArrow(total, "history long, word long, n long, types long"), "ngram-counts")
-    single = F.col("history").isNull() & F.col("word").isNotNull()
-    return rows.where(single).select("word", "n"), rows.where(~single)
+    return stored(parts.applyInArrow(total, "history long, word long, n long, types long"), "ngram-counts")
 
 
 def discounts(types: dict[int, int], least: int) -> dict[int, float]:
@@ -147,7 +145,9 @@ def discounts(types: dict[int, int], least: int) -> dict[int, float]:
 def train(docs: DataFrame) -> Model:
     """Train on all texts of ``docs``."""
     spark = docs.sparkSession
-    words, pairs = _counted(docs, _bucket_bits(docs))
+    counts = _counted(docs, _bucket_bits(docs))
+    single = F.col("history").isNull() & F.col("word").isNotNull()
+    words, pairs = counts.where(single).select("word", "n"), counts.where(~single)
     discounted = lambda n, factors: n * F.coalesce(F.create_map(*(F.lit(x) for kv in factors.items() for x in kv))[n.cast("int")], F.lit(1.0))
     types = lambda rows, count: {r[0]: r[1] for r in rows.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").agg(count).collect()}
 
@@ -178,6 +178,7 @@ def train(docs: DataFrame) -> Model:
             yield pa.record_batch([pa.array(keys.view(np.int64)), batch["n"], batch["gain"]], ["key", "n", "gain"])
 
     tables = stored(table, "words"), stored(gains.mapInArrow(keyed, "key long, n long, gain double"), "pairs")
+    discard(counts, seen, backoff)
     return Model(*tables, tokens, known, float(np.log10(unknown)), start[1] if start else 0.0)
 
 
