@@ -140,14 +140,14 @@ def test_hash_label_unusual_strings(spark):
     from tidemark.functions.sql_functions import register_hash_label
 
     register_hash_label(spark)
-    samples = ["", "abc", "hwj", "hbh", "Ünïcødé", "日本語テキスト", "emoji 😀 pair", "a" * 300, "\t\r\n"]
+    samples = ["", "abc", "tide", "mark", "Ünïcødé", "日本語テキスト", "emoji 😀 pair", "a" * 300, "\t\r\n"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     df.createOrReplaceTempView("hash_samples")
     got = {r["s"]: r["l"] for r in spark.sql("SELECT s, hash_label(s) AS l FROM hash_samples").collect()}
     for s in samples:
         assert got[s] == f"{s}, hashCode: {java_hash(s)}"
     assert got["abc"] == "abc, hashCode: 96354"
-    assert got["hwj"] == "hwj, hashCode: 103739"
+    assert got["tide"] == f"tide, hashCode: {java_hash('tide')}"
 
 
 

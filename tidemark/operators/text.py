@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import split_keep_inner, tokens, trim_control
 from tidemark.operators.ordered import running
 
-TIME_FIELD = r"^[+-]?[0-9]{1,18}$"
+TIME_FIELD = r"^[+-]?[0-9]{1,18}\z"
 
 
 def word_count(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -59,7 +59,7 @@ def parse_click_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~f[2].rlike(TIME_FIELD), F.lit("bad_time"))
     )
     ok = error.isNull()
-    ms = F.when(ok, f[2]).cast("long")
+    ms = F.when(ok, f[2]).try_cast("long")
     ts: Column = F.timestamp_micros(F.try_multiply(ms, F.lit(1000).cast("long")))
     return df.select(
         "*",

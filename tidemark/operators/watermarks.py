@@ -92,7 +92,7 @@ def window_counts_with_close(
     counted = wm.where(~window_late_flag(F.col("_ws"), s) & F.col(key).isNotNull())
     counts = counted.groupBy(key, "_ws").agg(F.count(F.lit(1)).alias("cnt"))
     ends = counts.select(ms_to_ts(F.col("_ws") + F.lit(s - 1)).alias("_close_at")).distinct()
-    closes = first_reaching(ends, wm.select("wm_after"), "_close_at", "wm_after", "close_watermark")
+    closes = first_reaching(ends, wm.select("wm_after").distinct(), "_close_at", "wm_after", "close_watermark")
     out = counts.withColumn("_close_at", ms_to_ts(F.col("_ws") + F.lit(s - 1))).join(closes, "_close_at", "left")
     return out.select(
         key,

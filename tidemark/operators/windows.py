@@ -45,10 +45,10 @@ def tumbling_agg(df: DataFrame, time_col: str, size: Duration, keys: list[str],
 
 
 def _pane_windows(pane_ms: Column, size: int, slide: int) -> Column:
-    """Starts of all sliding windows (multiples of ``slide``) holding the pane."""
+    """Starts of all sliding windows (multiples of ``slide``) holding the pane; none in the gap that a slide above the size leaves."""
     first = floor_to(pane_ms - _lit_ms(size), slide) + _lit_ms(slide)
     last = floor_to(pane_ms, slide)
-    return F.sequence(first, last, _lit_ms(slide))
+    return F.when(first <= last, F.sequence(first, last, _lit_ms(slide)))
 
 
 def sliding_counts(

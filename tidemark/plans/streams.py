@@ -9,17 +9,18 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import HOUR, SECOND, Duration, epoch_ms, ms_to_ts, to_ms
+from tidemark.functions.timecols import HOUR, SECOND, Duration, epoch_ms, floor_to, ms_to_ts, plus, to_ms
+from tidemark.operators.watermarks import bounded_watermarks, window_late_flag
 from tidemark.session import checkpoint_dir
 from tidemark.sinks.stores import chunk_rows
 from tidemark.sinks.upsert import merge_counts, read_counts
 from tidemark.sources.tables import TABLE_COLUMNS, read_table
-from tidemark.streaming.jobs import to_batch_folders, window_counts_stream
-from tidemark.streaming.sources import replay_folder, table_stream
+from tidemark.streaming.sources import replay_slices, table_stream
 
 REPLAY_SLICES = 4
 
@@ -28,10 +29,12 @@ def _work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _replayed_views(spark: SparkSession, base_dir: str, work: str, slices: int) -> DataFrame:
+def _replay_views(spark: SparkSession, base_dir: str, work: str, slices: int, each: Callable[[DataFrame, int], None]) -> None:
+    """Stream ``page_views`` in arrival order through ``each(batch, batch_id)``, one slice per micro-batch."""
     pv = read_table(spark, base_dir, "page_views", TABLE_COLUMNS["page_views"])
-    replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", slices)
-    return table_stream(spark, f"{work}/landing", pv.schema, max_files_per_trigger=1)
+    for _ in replay_slices(pv, ["arrival_ts", "seq"], f"{work}/landing", slices):
+        writer = table_stream(spark, f"{work}/landing", pv.schema).writeStream.foreachBatch(each)
+        writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
 def streaming_late_dropping_counts(
@@ -43,18 +46,28 @@ def streaming_late_dropping_counts(
 ) -> DataFrame:
     """Live per-user window counts from a stream behind a watermark.
 
-    Counts are emitted in ``update`` mode after every micro-batch; a row
-    that arrives after its window's end has passed the watermark is dropped
-    instead of reopening the window. The result is each window's last
-    emitted count.
+    A row whose window the watermark had closed when the row arrived is
+    dropped. Each micro-batch carries on from the latest event time that the
+    ones before it saw, and adds its counts as a folder of its own, which a
+    repeated batch writes anew; so neither restarts nor the size of
+    micro-batches change the result.
     """
     work = _work_dir(spark, "late-dropping-counts")
-    stream = _replayed_views(spark, base_dir, work, slices).where(F.col("user_id").isNotNull())
-    counts = window_counts_stream(stream, "ts", ["user_id"], size, delay)
-    q = to_batch_folders(counts, f"{work}/out", f"{work}/checkpoint", mode="update")
-    q.awaitTermination()
-    out = spark.read.parquet(f"{work}/out")
-    return out.groupBy("user_id", "window_start", "window_end").agg(F.max("cnt").alias("cnt"))
+    s = to_ms(size)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        seen = spark.read.schema("latest timestamp").parquet(f"{work}/seen/after={batch_id - 1}").head()[0] if batch_id else None
+        rows = bounded_watermarks(batch.select("arrival_ts", "seq", "user_id", "ts"), ["arrival_ts", "seq"], "ts", delay)
+        carried = plus(F.lit(seen).cast("timestamp"), -to_ms(delay) - 1)
+        rows = rows.withColumn("wm_before", F.greatest("wm_before", carried)).withColumn("_ws", floor_to(epoch_ms("ts"), s))
+        counted = rows.where(~window_late_flag(F.col("_ws"), s) & F.col("user_id").isNotNull())
+        counted.groupBy("user_id", "_ws").agg(F.count("*").alias("cnt")).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
+        latest = batch.agg(F.greatest(F.max("ts"), F.lit(seen).cast("timestamp")).alias("latest"))
+        latest.write.mode("overwrite").parquet(f"{work}/seen/after={batch_id}")
+
+    _replay_views(spark, base_dir, work, slices, each)
+    counts = spark.read.schema("user_id string, _ws long, cnt long").parquet(f"{work}/out").groupBy("user_id", "_ws").agg(F.sum("cnt").alias("cnt"))
+    return counts.select("user_id", ms_to_ts(F.col("_ws")).alias("window_start"), ms_to_ts(F.col("_ws") + F.lit(s)).alias("window_end"), "cnt")
 
 
 def hourly_url_counts_upsert(
@@ -68,14 +81,13 @@ def hourly_url_counts_upsert(
     work = _work_dir(spark, "hourly-url-counts")
     target = f"{work}/table"
     s = to_ms(size)
-    stream = _replayed_views(spark, base_dir, work, slices).where(F.col("url").isNotNull())
-    hours = stream.select("url", F.floor(epoch_ms("ts") / F.lit(s)).cast("long").alias("hour_key"), F.lit(1).cast("long").alias("cnt"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(target, batch, ["url", "hour_key"], "cnt", "hour_key", batch_id)
+        hour = F.floor(epoch_ms("ts") / F.lit(s)).cast("long").alias("hour_key")
+        rows = batch.where(F.col("url").isNotNull()).select("url", hour, F.lit(1).cast("long").alias("cnt"))
+        merge_counts(target, rows, ["url", "hour_key"], "cnt", "hour_key", batch_id)
 
-    q = hours.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
+    _replay_views(spark, base_dir, work, slices, each)
     table = read_counts(spark, target)
     return table.select("url", ms_to_ts(F.col("hour_key").cast("long") * F.lit(s).cast("long")).alias("hour_start"), "cnt")
 

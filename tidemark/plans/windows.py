@@ -259,7 +259,8 @@ def approx_window_unique_visitors(
     fixed however many users there are.
     """
     pv = _views(spark, base_dir, ["user_id", "ts"]).where(F.col("user_id").isNotNull())
-    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_nom_entries)).cast("double")
+    user = F.concat(F.lit("u"), "user_id")  # the sketch would ignore an empty string
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(user, lg_nom_entries)).cast("double")
     return W.tumbling_agg(pv, "ts", size, [], [sketch.alias("uv_estimate")])
 
 

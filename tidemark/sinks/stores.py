@@ -162,14 +162,17 @@ def deliver_stream_in_chunks(
         if _path_exists(spark, prev):
             left = spark.read.parquet(prev)
             base = left.select(F.max("_base")).first()[0] or 0
-            rows = left.select(*cols).unionByName(rows)
+            rows = left.where("_pending").select(*cols).unionByName(rows)
         chunked = chunk_rows(rows, order, size).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
         sizes = chunked.groupBy("chunk_id").count()
         full = chunked.join(sizes.where(F.col("count") == size).select("chunk_id"), "chunk_id", "left_semi")
         deliver_chunks(full, factory, columns)
         rest = chunked.join(sizes.where(F.col("count") < size).select("chunk_id"), "chunk_id", "left_semi")
         n_full = full.select("chunk_id").distinct().count()
-        rest.select(*cols).withColumn("_base", F.lit(base + n_full).cast("long")).write.mode("overwrite").parquet(
+        # One more row keeps the next chunk id even when no row is left over.
+        mark = spark.range(1).select(F.lit(False).alias("_pending"))
+        kept = rest.select(*cols, F.lit(True).alias("_pending")).unionByName(mark, allowMissingColumns=True)
+        kept.withColumn("_base", F.lit(base + n_full).cast("long")).write.mode("overwrite").parquet(
             f"{pending_path.rstrip('/')}/after={batch_id}"
         )
 
@@ -183,7 +186,7 @@ def flush_pending_chunks(spark, factory: Callable, columns: list[str], order: li
         return
     left = spark.read.parquet(latest)
     base = left.select(F.max("_base")).first()[0] or 0
-    chunked = chunk_rows(left.drop("_base"), order, 10**9).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
+    chunked = chunk_rows(left.where("_pending").drop("_base", "_pending"), order, 10**9).withColumn("chunk_id", F.col("chunk_id") + F.lit(base))
     deliver_chunks(chunked, factory, columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,20 @@ def _escape(text: str) -> str:
     return "\\Q" + text + "\\E"
 
 
+def replay_slices(df: DataFrame, order: list[str], folder: str, slices: int) -> Iterator[str]:
+    """Write ``df`` slice by slice in ``order``, each with many tasks, and yield after each slice.
+
+    A stream over ``folder`` that runs to the end of its input after each slice
+    takes that slice as one micro-batch.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // slices + 1
+    ranged = order_buckets(df, order, slices * tasks)
+    for i in range(slices):
+        path = f"{folder.rstrip('/')}/slice_{i:05d}"
+        ranged.where(F.col(BUCKET).between(i * tasks, (i + 1) * tasks - 1)).drop(BUCKET).write.parquet(path)
+        yield path
+
+
 def replay_folder(df: DataFrame, order: list[str], folder: str, slices: int) -> list[str]:
     """Write ``df`` as ``slices`` consecutive files in ``order``, oldest first.
 
