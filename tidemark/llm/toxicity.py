@@ -75,20 +75,22 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Machine:
     """Fit on texts given as arrays of distinct buckets, with labels 0 and 1."""
     n, labels = len(rows), np.asarray(labels, float)
     share = (labels.sum() + 0.5) / (n + 1)
-    owners = np.repeat(np.arange(n), [len(r) for r in rows])
-    found, terms = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]), return_inverse=True)
-    texts = np.bincount(terms, minlength=len(found))
-    deviations = (np.bincount(terms, labels[owners], len(found)) - texts * share) / np.sqrt(np.maximum(texts, 1) * share * (1 - share))
-    deviations[texts < MIN_TEXTS] = 0
-    chosen = np.sort(np.argsort(-np.abs(deviations), kind="stable")[:MAX_TERMS])
-    chosen = chosen[np.abs(deviations[chosen]) >= MIN_DEVIATIONS]
-    place = np.full(len(found), -1)
+    texts, toxic = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for row, label in zip(rows, labels, strict=True):
+        texts[row] += 1
+        toxic[row] += int(label)
+    found = np.flatnonzero(texts >= MIN_TEXTS)
+    deviations = np.abs(toxic[found] - texts[found] * share) / np.sqrt(texts[found] * share * (1 - share))
+    best = np.argsort(-deviations, kind="stable")[:MAX_TERMS]
+    chosen = np.sort(found[best[deviations[best] >= MIN_DEVIATIONS]])
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    keep = place[terms] >= 0
-    owners, terms = owners[keep], place[terms[keep]]
+    known = [place[row] for row in rows]
+    known = [x[x >= 0] for x in known]
+    owners, terms = np.repeat(np.arange(n), [len(x) for x in known]), np.concatenate([np.zeros(0, np.int32), *known])
 
     first = np.random.default_rng(seed).normal(0, 0.01, (len(chosen), FACTORS))
-    machine = Machine(float(np.log(share / (1 - share))), found[chosen], np.zeros(len(chosen)), first)
+    machine = Machine(float(np.log(share / (1 - share))), chosen, np.zeros(len(chosen)), first)
     state = [np.zeros(()), machine.weights * 0, first * 0]
     speed = [np.zeros(()), machine.weights * 0, first * 0]
     for step in range(1, STEPS + 1 if len(chosen) else 1):
@@ -119,7 +121,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
     rows = texts.mapInArrow(buckets, "label int, terms binary").limit(sample_texts).collect()
-    return fit([np.frombuffer(r.terms, "<u4").astype(np.int64) for r in rows], np.array([r.label for r in rows]))
+    return fit([np.frombuffer(r.terms, "<u4") for r in rows], np.array([r.label for r in rows]))
 
 
 def score(text: Column, machine: Machine) -> Column:
