@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.encoding import PieceCache, id_lists
+from tidemark.llm.encoding import PieceCache, id_lists, packed
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
@@ -52,7 +52,7 @@ class WordEncoder:
         self.inner = [vocab[s] for s in byte_signs()]
         self.final = [vocab[s + WORD_END] for s in byte_signs()]
         self.split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.cache = PieceCache(lambda words: map(self.merge, words))
+        self.cache = PieceCache(lambda words: (packed(self.merge(x)) for x in words))
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""

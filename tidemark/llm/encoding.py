@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -19,20 +20,25 @@ SPLIT_RUN = re.compile(r"\s (?!\S)")
 CACHED_PIECES = 1_000_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceCache:
     """Encodes lists of text pieces, each distinct piece once while it is remembered.
 
-    ``encode`` turns a list of new pieces into their lists of ids.
+    ``encode`` turns a list of new pieces into their ids, each packed by ``packed``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode, self.known = encode, {}
 
     def ids(self, pieces: list[str]) -> np.ndarray:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         if new := list(set(pieces).difference(self.known)):
-            self.known.update(zip(new, (np.array(x, "<u4").tobytes() for x in self.encode(new)), strict=True))
+            self.known.update(zip(new, self.encode(new), strict=True))
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
 
 
@@ -60,11 +66,24 @@ class FileEncoder:
         self.tokenizer.no_padding()
         kind = self.tokenizer.pre_tokenizer
         self.by_word = isinstance(kind, tokenizers.pre_tokenizers.ByteLevel) and not kind.add_prefix_space and kind.use_regex and self.tokenizer.normalizer is None
-        self.cache = PieceCache(lambda words: self._encode([" " + x for x in words]))
+        self.cache = PieceCache(self._encode_words)
+        # Whether each token begins with a space, which byte-level vocabularies write as U+0120.
+        self.spaced = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> Iterable[list[int]]:
         return (x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        """The ids of each word after a space. Words that begin with white space could join the space before them, so they go alone."""
+        if all(x and not x[0].isspace() for x in words):
+            ids = np.array(next(iter(self._encode([" " + " ".join(words)]))), "<u4")
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(words):
+                data, ends = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+                return [data[a:b] for a, b in zip(ends, ends[1:])]
+        return map(packed, self._encode([" " + x for x in words]))
+
     def ids(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
