@@ -12,15 +12,6 @@ MARKER_USER = "u0000000001"
 SECOND_USER = "u0000000002"
 
 
-def project_url_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The view stream exposed to SQL, projected to ``url`` then the user."""
-    read_table(spark, base_dir, "page_views", ["seq", "url", "user_id", "ts"]).createOrReplaceTempView("page_views")
-    return spark.sql("SELECT seq, url, user_id FROM page_views")
-
-
-PROJECT_URL_USER_SQL = "SELECT seq, url, user_id FROM page_views"
-
-
 def filter_user_clicks(spark: SparkSession, base_dir: str, user: str = MARKER_USER) -> DataFrame:
     """Views of one user by SQL equality; the filter reaches the Parquet scan."""
     read_table(spark, base_dir, "page_views", ["seq", "user_id", "url", "ts"]).createOrReplaceTempView("page_views")

@@ -19,7 +19,8 @@ from tidemark.operators.watermarks import bounded_watermarks, window_late_flag
 from tidemark.session import checkpoint_dir
 from tidemark.sinks.stores import chunk_rows
 from tidemark.sinks.upsert import merge_counts, read_counts
-from tidemark.sources.tables import TABLE_COLUMNS, read_table
+from tidemark.sources.tables import TABLE_COLUMNS, read_table, table_path
+from tidemark.streaming.jobs import as_sql_view
 from tidemark.streaming.sources import replay_slices, table_stream
 
 REPLAY_SLICES = 4
@@ -37,6 +38,23 @@ def _replay_views(spark: SparkSession, base_dir: str, work: str, slices: int, ea
         writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def project_url_user(spark: SparkSession, base_dir: str, delay: Duration = 5 * SECOND) -> DataFrame:
+    """The view stream exposed to SQL with its event time, projected to ``url`` then the user.
+
+    The stream appends the rows of all landed views to a table and ends.
+    """
+    work = _work_dir(spark, "projected-views")
+    schema = read_table(spark, base_dir, "page_views", TABLE_COLUMNS["page_views"]).schema
+    as_sql_view(table_stream(spark, table_path(base_dir, "page_views"), schema), "page_view_stream", "ts", delay)
+    projected = spark.sql("SELECT seq, url, user_id FROM page_view_stream")
+    writer = projected.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint")
+    writer.trigger(availableNow=True).format("parquet").start(f"{work}/out").awaitTermination()
+    return spark.read.schema(projected.schema).parquet(f"{work}/out")
+
+
+PROJECT_URL_USER_SQL = "SELECT seq, url, user_id FROM page_views"
+
+
 def streaming_late_dropping_counts(
     spark: SparkSession,
     base_dir: str,

@@ -4,8 +4,8 @@ Rows go from the executors straight to the database with Spark's JDBC
 writer (``batchsize`` rows per round trip, one transaction per task). To
 make a whole batch idempotent, it is first written to a staging table named
 after the batch (overwritten on retry), then moved into the target by one
-statement that also records the batch id; a batch whose id is already
-recorded is skipped. Only that statement runs on the driver, and no row
+transaction that also records the batch id; a batch whose id is already
+recorded is skipped. Only that transaction runs on the driver, and no row
 passes through it.
 """
 
@@ -13,10 +13,23 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _execute(spark, url: str, properties: dict[str, str], statements: list[str]) -> None:
+def move_statements(
+    spark: SparkSession, url: str, table: str, columns: list[str], staging: str, ledger: str, batch_id: int
+) -> list[str]:
+    """SQL that records a batch and moves its staged rows to ``table``, with column names quoted as the database of ``url`` wants."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    cols = ", ".join(dialect.quoteIdentifier(c) for c in columns)
+    return [
+        f"INSERT INTO {ledger} (batch_id) VALUES ({int(batch_id)})",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+    ]
+
+
+def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str], unless: str | None = None) -> None:
+    """Run all statements in one transaction, or none if the query ``unless`` finds a row."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -25,8 +38,9 @@ def _execute(spark, url: str, properties: dict[str, str], statements: list[str])
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        for sql in statements:
-            stmt.execute(sql)
+        if not (unless and stmt.executeQuery(unless).next()):
+            for sql in statements:
+                stmt.execute(sql)
         conn.commit()
     except Exception:
         conn.rollback()
@@ -59,16 +73,11 @@ def insert_batch(
     staging = f"{table}_staging_{int(batch_id)}"
     shaped = df.selectExpr(*[f"`{src}` AS `{dst}`" for dst, src in columns.items()])
     shaped.write.mode("overwrite").option("batchsize", batch_size).jdbc(url, staging, properties=props)
-    cols = ", ".join(columns)
-    move = [
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE batch_id = {int(batch_id)})",
-        f"INSERT INTO {ledger} (batch_id) SELECT {int(batch_id)} FROM {staging} "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE batch_id = {int(batch_id)}) FETCH FIRST 1 ROWS ONLY",
-    ]
+    move = move_statements(df.sparkSession, url, table, list(columns), staging, ledger, batch_id)
+    applied = f"SELECT batch_id FROM {ledger} WHERE batch_id = {int(batch_id)}"
     for attempt in range(retries + 1):
         try:
-            _execute(df.sparkSession, url, props, move)
+            _execute(df.sparkSession, url, props, move, unless=applied)
             break
         except Exception:
             if attempt == retries:

@@ -8,7 +8,7 @@ into a folder named after its batch id, so a replayed batch overwrites.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,6 +109,26 @@ def as_sql_view(stream: DataFrame, name: str, ts: str | None = None, delay: Dura
     stream.createOrReplaceTempView(name)
 
 
+def write_outputs(
+    stream: DataFrame, outputs: dict[str, Column], path: str, checkpoint: str, available_now: bool = False
+) -> list[StreamingQuery]:
+    """Append the rows that meet each condition to a folder of their own, ``path/<name>``.
+
+    This keeps late rows, timeouts, unmatched payments or alerts apart from the
+    regular reports. Each output is a file sink with its own progress below
+    ``checkpoint``, so a restart neither loses nor repeats rows; the source is
+    read once per output. With ``available_now`` the queries end with the input
+    at hand.
+    """
+    queries = []
+    for name, condition in outputs.items():
+        writer = stream.where(condition).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start(f"{path.rstrip('/')}/{name}"))
+    return queries
+
+
 def ingest_logs(logs: DataFrame, clicks_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
     """Parse collector log lines into a click table and a quarantine folder.
 
