@@ -91,6 +91,16 @@ def test_encoders_agree_with_the_library():
         assert words.decode(ids) == library[1].decode(ids, skip_special_tokens=False)
 
 
+def test_texts_are_decoded_in_spark(spark):
+    library = tokenizers.Tokenizer.from_file(WORD_BPE)
+    rows = [None, "", "Some words, 12", "", "more"]
+    ids = spark.createDataFrame(list(enumerate(rows)), "i long, text string").coalesce(1).select("i", bpe.encode(F.col("text"), WORD_BPE).alias("ids"))
+    ids = ids.union(spark.sql("select 9L, cast(null as array<int>)"))
+    out = {r[0]: r[1] for r in ids.select("i", bpe.decode(F.col("ids"), WORD_BPE)).collect()}
+    expected = [library.decode(library.encode(t or "", add_special_tokens=False).ids, skip_special_tokens=False) for t in rows]
+    assert out == dict(enumerate(expected)) | {9: None}
+
+
 def test_token_files_round_trip(spark):
     rows = [(i * 7 % 50, t) for i, t in enumerate(texts(40))] + [(None, "no id")]
     folder = shared_folder(spark, "tokens")

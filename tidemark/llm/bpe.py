@@ -13,7 +13,8 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,7 @@ class WordEncoder:
                 out.append(self.cache.ids(WORDS.findall(plain)))
         return out[0] if len(out) == 1 else np.concatenate(out)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The tokens joined by spaces, special ones included."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
@@ -145,6 +146,8 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf(T.StringType())
     def text(lists: pa.Array) -> pa.Array:
         encoder = word_encoder(path)
-        return pa.array([x and encoder.decode(x) for x in (v.as_py() for v in lists)], pa.string())
+        ids = iter(lists.flatten().to_numpy(zero_copy_only=False).tolist())
+        sizes = lists.value_lengths().to_pylist()
+        return pa.array([None if n is None else encoder.decode(islice(ids, n)) for n in sizes], pa.string())
 
     return text(ids)
