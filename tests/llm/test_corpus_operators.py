@@ -189,6 +189,15 @@ def test_language_model_is_normalised(spark):
         assert total + 10 ** (table[left].log_backoff + model.log_unknown) == pytest.approx(1)
 
 
+def test_language_model_keeps_bigrams_seen_once(spark):
+    rows = [(0, "one two three"), (1, "two one"), (2, "one two"), (3, None)]
+    model = ngram_lm.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    counts = collections.Counter(pair for _, t in rows for pair in zip(["<", *words_of(t)], [*words_of(t), ">"]))
+    assert sorted(r.n for r in model.pairs.collect()) == sorted(counts.values())
+    scores = {r.doc_id: r.score for r in ngram_lm.score(spark.createDataFrame([(0, "two three"), (1, "three two")], "doc_id long, text string"), model).collect()}
+    assert scores[0] > scores[1]  # the same words, but only the first order occurs in training
+
+
 def test_archives_reject_records_quoted_in_pages(spark):
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     pages = [(1, "u", f"a{quoted}b"), (2, None, None), (3, "x", ""), (4, "line\r\nbreak", quoted * 2), (5, "é", "WARC/1.1\r\nContent-Length: 99999\r\n\r\n"), (6, "u", f"a{quoted}b")]

@@ -1,10 +1,10 @@
 """A word bigram model with Katz backoff, trained and evaluated as joins on n-gram hashes.
 
-Tokens are the words of a text, A-Z in lower case, and one end. Bigram counts are
-discounted by Good-Turing; bigrams seen once count as unseen, as Katz proposed. The
-mass that discounting frees in a history goes to the unigram distribution, scaled by
-the history's backoff weight so that its probabilities sum to exactly one over all
-known words, the end and "any unknown word".
+Tokens are the words of a text, A-Z in lower case, and one end. Every bigram counts,
+also one seen a single time; small counts are discounted by Good-Turing. The mass that
+discounting frees in a history goes to the unigram distribution, scaled by the
+history's backoff weight so that its probabilities sum to exactly one over all known
+words, the end and "any unknown word".
 
 The model is two tables: ``words`` with each word's count, log probability and log
 backoff weight, and ``pairs`` with the log gain of each seen bigram over backing off.
@@ -94,10 +94,7 @@ def _bucket_bits(docs: DataFrame) -> int:
 
 
 def _counted(docs: DataFrame, bits: int) -> DataFrame:
-    """Counts of words, in rows (null, word, n, 1), and of bigrams, in rows (history, word, n, types).
-
-    Bigrams seen once are only counted, in rows without words.
-    """
+    """Counts of words, in rows (null, word, n), and of bigrams, in rows (history, word, n)."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -117,25 +114,23 @@ def _counted(docs: DataFrame, bits: int) -> DataFrame:
         *words, n = (np.concatenate(c) for c in zip(*(_expand(x.as_py(), *kinds) for x in table["counts"])))
         _, first, place = np.unique(pair_keys(*words) if pairs else words[0], return_index=True, return_inverse=True)
         n, words = np.bincount(place, n).astype(np.int64), [w[first].view(np.int64) for w in words]
-        types, single = np.ones(len(n), np.int64), n == 1
         if not pairs:
-            return pa.table({"history": pa.nulls(len(n), pa.int64()), "word": words[0], "n": n, "types": types})
-        once = [pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([1]), pa.array([int(single.sum())])]
-        often = [pa.array(c[~single]) for c in (*words, n, types)]
-        return pa.table([pa.concat_arrays(c) for c in zip(often, once)], ["history", "word", "n", "types"])
+            return pa.table({"history": pa.nulls(len(n), pa.int64()), "word": words[0], "n": n})
+        order = np.argsort(words[0])  # equal histories side by side take less space
+        return pa.table({"history": words[0][order], "word": words[1][order], "n": n[order]})
 
     parts = docs.select("text").mapInArrow(partial, "bucket int, counts binary").groupBy("bucket")
-    return stored(parts.applyInArrow(total, "history long, word long, n long, types long"), "ngram-counts")
+    return stored(parts.applyInArrow(total, "history long, word long, n long"), "ngram-counts")
 
 
-def discounts(types: dict[int, int], least: int) -> dict[int, float]:
-    """Katz's factors for counts from ``least`` to ``MAX_DISCOUNTED``, given how many n-grams have each count.
+def discounts(types: dict[int, int]) -> dict[int, float]:
+    """Katz's factors for counts from 1 to ``MAX_DISCOUNTED``, given how many n-grams have each count.
 
     Where a small corpus gives no factor between 0 and 1, half a count is taken off.
     """
     get, out = lambda r: types.get(r, 0), {}
     shared = (MAX_DISCOUNTED + 1) * get(MAX_DISCOUNTED + 1) / max(get(1), 1)
-    for r in range(least, MAX_DISCOUNTED + 1):
+    for r in range(1, MAX_DISCOUNTED + 1):
         ratio = (r + 1) * get(r + 1) / (r * get(r)) if get(r) else 0.0
         factor = (ratio - shared) / (1 - shared) if shared < 1 else 0.0
         out[r] = factor if 0 < factor < 1 else (r - 0.5) / r
@@ -146,12 +141,11 @@ def train(docs: DataFrame) -> Model:
     """Train on all texts of ``docs``."""
     spark = docs.sparkSession
     counts = _counted(docs, _bucket_bits(docs))
-    single = F.col("history").isNull() & F.col("word").isNotNull()
-    words, pairs = counts.where(single).select("word", "n"), counts.where(~single)
+    words, pairs = counts.where("history is null").select("word", "n"), counts.where("history is not null")
     discounted = lambda n, factors: n * F.coalesce(F.create_map(*(F.lit(x) for kv in factors.items() for x in kv))[n.cast("int")], F.lit(1.0))
-    types = lambda rows, count: {r[0]: r[1] for r in rows.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").agg(count).collect()}
+    types = lambda rows: {r[0]: r[1] for r in rows.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()}
 
-    of_words, of_pairs = discounts(types(words, F.count("*")), 1), discounts(types(pairs, F.sum("types")), 2)
+    of_words, of_pairs = discounts(types(words)), discounts(types(pairs))
     tokens, known, mass = words.agg(F.sum("n"), F.count("*"), F.sum(discounted(F.col("n"), of_words))).head()
     tokens, known = tokens or 0, known or 0
     whole = max(tokens, (mass or 0) + 0.5)  # leaves something for unknown words even if no word occurs once
@@ -160,16 +154,19 @@ def train(docs: DataFrame) -> Model:
 
     starts = spark.createDataFrame([(int(START), docs.count())], "history long, of long")  # every text has one
     histories = p.select(F.col("word").alias("history"), F.col("n").alias("of")).union(starts)
-    seen = pairs.where("word is not null").join(p.select("word", "p"), "word").join(histories, "history")
-    seen = stored(seen.select("history", "word", "n", "of", "p", discounted(F.col("n"), of_pairs).alias("less")), "seen-bigrams")
+    seen = stored(pairs.join(p.select("word", "p"), "word").select("history", "word", "n", "p"), "seen-bigrams")
+    less = discounted(F.col("n"), of_pairs)
+    sums = seen.groupBy("history").agg(F.sum(less).alias("less"), F.sum("p").alias("p")).join(histories, "history")
     # Half a count is left for unseen words even if no bigram of a history is discounted.
-    total = F.greatest(F.first("of"), F.sum("less") + 0.5)
-    backoff = seen.groupBy("history").agg(total.alias("total"), (F.log10(1 - F.sum("less") / total) - F.log10(1 - F.sum("p"))).alias("log_backoff"))
+    total = F.greatest(F.col("of"), F.col("less") + 0.5)
+    backoff = sums.select("history", total.alias("total"), (F.log10(1 - F.col("less") / total) - F.log10(1 - F.col("p"))).alias("log_backoff"))
     backoff = stored(backoff, "backoff-weights")
-    gain = F.log10(F.col("less") / F.col("total")) - F.log10("p") - F.col("log_backoff")
-    gains = seen.join(backoff, "history").select("history", "word", "n", gain.alias("gain"))
     weights = backoff.select(F.col("history").alias("word"), "log_backoff")
     table = p.join(weights, "word", "left").select(F.col("word").alias("key"), "n", F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"))
+    table = stored(table, "words")
+    discard(counts)
+    gain = F.log10(less / F.col("total")) - F.log10("p") - F.col("log_backoff")
+    gains = seen.join(backoff, "history").select("history", "word", "n", gain.alias("gain"))
     start = weights.where(F.col("word") == int(START)).head()
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,9 +174,9 @@ def train(docs: DataFrame) -> Model:
             keys = pair_keys(*(batch[c].to_numpy().view(np.uint64) for c in ("history", "word")))
             yield pa.record_batch([pa.array(keys.view(np.int64)), batch["n"], batch["gain"]], ["key", "n", "gain"])
 
-    tables = stored(table, "words"), stored(gains.mapInArrow(keyed, "key long, n long, gain double"), "pairs")
-    discard(counts, seen, backoff)
-    return Model(*tables, tokens, known, float(np.log10(unknown)), start[1] if start else 0.0)
+    gains = stored(gains.mapInArrow(keyed, "key long, n long, gain double"), "pairs")
+    discard(seen, backoff)
+    return Model(table, gains, tokens, known, float(np.log10(unknown)), start[1] if start else 0.0)
 
 
 def _frequent(table: DataFrame, value: Column, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
