@@ -154,6 +154,13 @@ def test_personal_data_is_masked(spark):
     assert masked[0] == 'write to [EMAIL], password="[SECRET]" or http://[LOGIN]@host/' and masked[1:] == [None, "nothing"]
 
 
+def test_long_secrets_and_logins_are_masked_to_their_end():
+    for size in (300, 700, 6000):  # made-up values
+        token, user, word = "eyJ0.x-_" * (size // 8) + "end1", "u" * size, "p:w" * size
+        text = f"token={token} then https://{user}:{word}@host/ and {user}:{word}"
+        assert pii.masked(text, pii.find_spans(text)) == f"token=[SECRET] then https://[LOGIN]@host/ and {user}:{word}"
+
+
 def brute_components(rows):
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words_of(t)) else set() for i, t in rows}
     group = {i: i for i in sets}

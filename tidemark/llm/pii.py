@@ -34,9 +34,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}(?=@)")
+# Logins and secrets may have any length. A login never backtracks, and holds no slash, so no text is read again from the next "://".
+LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++(?=@)")
 ACCOUNT = re.compile(r"(?: (?:no|number|nr)\.?)?[ :#=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){6,33})(?![A-Za-z0-9])")
-SECRET = re.compile(r"""\s{0,2}[=:]\s{0,2}["']?([A-Za-z0-9+/_.~-]{8,512})""")
+SECRET = re.compile(r"""\s{0,2}[=:]\s{0,2}["']?([A-Za-z0-9+/_.~-]{8,})""")
 KEY_ID = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
