@@ -60,6 +60,13 @@ def test_quality_features_and_limits(spark):
     assert quality.judge(stored(quality.text_features(docs.limit(0)), "features")).count() == 0
 
 
+def test_a_line_repeated_through_a_third_of_a_text_is_rejected(spark):
+    lines = lambda i, n, k: "\n".join("always the same line here" if j < k else " ".join(f"w{i}x{j}x{m}" for m in range(12)) for j in range(n))
+    rows = [(i, lines(i, 12, 1), "en", "a") for i in range(30)] + [(100, lines(100, 90, 30), "en", "a"), (101, lines(101, 6, 2), "en", "a")]
+    out = {r.doc_id: r.kept for r in quality.judge(stored(quality.text_features(spark.createDataFrame(rows, DOCS)), "features")).collect()}
+    assert not out.pop(100) and all(out.values())  # a single repeated line of a short text is no reason
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = [1, 1, 10, 10, 7, 3, 5, 5, 6, 4, 9, 2, 8, 10]
     pieces = stored(spark.createDataFrame([(i, 0, x) for i, x in enumerate(lengths)], "doc_id long, piece int, length long"), "pieces")

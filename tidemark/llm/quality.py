@@ -30,8 +30,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 # Feature -> the least spread its fences assume, so that a group of equal values still tolerates some variation.
-FEATURES = {"symbols_per_word": 0.05, "word_length": 0.5, "duplicate_lines": 0.15}
+FEATURES = {"symbols_per_word": 0.05, "word_length": 0.5, "duplicate_lines": 0.08}
 SPREADS = 3
+# Added to the lines of every text, so that one repeated line of a short text is no large share.
+EXTRA_LINES = 4
 BUCKET_GROWTH = 1.02
 # Groups with fewer texts than this are merged.
 MIN_GROUP = 200
@@ -65,7 +67,10 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each whole text, and base_failed."""
+    """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words of each whole text, and base_failed.
+
+    Lines without words don't count.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = _let(
         F.array_remove(F.split(whole, SPACE), ""),
@@ -75,17 +80,21 @@ def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
             _repeated_words(words).cast("long").alias("n_repeat_words"),
         ),
     )
-    repeated = _let(F.filter(F.split(whole, "\n"), lambda x: x.rlike(NO_SPACE)), lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    docs = docs.withColumn("_found", found)
+    lines = _let(
+        F.filter(F.split(whole, "\n"), lambda x: x.rlike(NO_SPACE)),
+        lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated")),
+    )
+    docs = docs.withColumns({"_found": found, "_lines": lines})
     docs = docs.withColumns(
         {
             "n_words": F.col("_found.n_words"),
             "word_chars": F.col("_found.word_chars"),
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": repeated.cast("long"),
+            "n_lines": F.col("_lines.n"),
+            "n_dup_lines": F.col("_lines.repeated"),
             "n_repeat_words": F.col("_found.n_repeat_words"),
         }
-    ).drop("_found")
+    ).drop("_found", "_lines")
     too_short, repetitive = F.col("n_words") < MIN_WORDS, 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return docs.withColumn("base_failed", too_short | repetitive)
 
@@ -96,7 +105,7 @@ def _values() -> dict[str, Column]:
     return {
         "symbols_per_word": F.col("n_symbols") / words,
         "word_length": F.col("word_chars") / words,
-        "duplicate_lines": F.col("n_dup_lines") / words,
+        "duplicate_lines": F.col("n_dup_lines") / (F.col("n_lines") + EXTRA_LINES),
     }
 
 

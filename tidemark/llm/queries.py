@@ -17,7 +17,7 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality features of every document and whether the adaptive rules keep it."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "lang", "source", "text"])
     features = stored(quality.text_features(docs).drop("text"), "quality-features")
-    return quality.judge(features).drop("lang", "source")
+    return quality.judge(features).drop("lang", "source", "n_lines")
 
 
 def _tokenizer(name: str) -> str:
