@@ -67,6 +67,17 @@ def test_a_line_repeated_through_a_third_of_a_text_is_rejected(spark):
     assert not out.pop(100) and all(out.values())  # a single repeated line of a short text is no reason
 
 
+def test_limits_follow_the_size_of_a_source_without_a_jump(spark):
+    def high(n):
+        rows = [("en", "own", "word_length", 120, n), ("en", None, "word_length", 80, 5000), (None, "own", "word_length", 80, 9)]
+        limits = quality.group_limits(spark.createDataFrame(rows, "lang string, source string, feature string, bucket int, n long")).collect()
+        assert len(limits) == 3
+        return next(r.word_length.high for r in limits if (r.lang, r.source) == ("en", "own"))
+
+    few, before, after, many = map(high, (1, 199, 200, 4000))
+    assert few < before < after < many and after - before < 0.01 * (many - few)
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = [1, 1, 10, 10, 7, 3, 5, 5, 6, 4, 9, 2, 8, 10]
     pieces = stored(spark.createDataFrame([(i, 0, x) for i, x in enumerate(lengths)], "doc_id long, piece int, length long"), "pieces")

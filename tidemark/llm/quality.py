@@ -4,8 +4,9 @@ Fixed rules reject very short and very repetitive texts. For the rest, three
 features are summarised per (lang, source) in quantile sketches: counts of values
 in logarithmic buckets, which give every quantile within 2 %. Such sketches merge
 by adding counts, in any order and with the same result. A text is rejected when a
-feature lies beyond the fences of its group: a quartile and three spreads. Small
-groups share one sketch per language, and small languages one sketch for all.
+feature lies beyond the fences of its group: a quartile and three spreads. The
+quartiles of a group are blended with those of its language, and these with those of
+all texts; the more texts a group has, the more its own count, without a jump.
 
 Everything runs in DataFrame functions. Null texts count as empty, null languages
 and sources form groups of their own, and equal rows are judged alike. Columns that
@@ -35,8 +36,8 @@ SPREADS = 3
 # Added to the lines of every text, so that one repeated line of a short text is no large share.
 EXTRA_LINES = 4
 BUCKET_GROWTH = 1.02
-# Groups with fewer texts than this are merged.
-MIN_GROUP = 200
+# The quartiles of a wider group weigh as much as those of this many texts of the group itself.
+WIDER_TEXTS = 200
 # Limits of at most this many groups are broadcast; beyond, the join shuffles.
 BROADCAST_GROUPS = 50_000
 
@@ -117,24 +118,36 @@ def quantile_sketches(features: DataFrame, lang: str = "lang", source: str = "so
     return picked.groupBy("lang", "source", "x.feature", "x.bucket").agg(F.count("*").alias("n"))
 
 
-def group_limits(sketches: DataFrame) -> DataFrame:
-    """The fences of every (lang, source), from its own or a merged sketch: a struct (low, high) per feature."""
-    size = lambda *keys: F.sum("n").over(Window.partitionBy("feature", *keys))
-    name = lambda *keys: F.to_json(F.struct(F.lit(len(keys)).alias("level"), *keys))
-    pooled = sketches.withColumn("pool", F.when(size("lang", "source") >= MIN_GROUP, name("lang", "source")).otherwise(name("lang")))
-    pooled = pooled.withColumn("pool", F.when(size("pool") >= MIN_GROUP, F.col("pool")).otherwise(name()))
-    merged = pooled.groupBy("pool", "feature", "bucket").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy("pool", "feature")
-    upto = F.sum("n").over(group.orderBy(F.col("bucket").asc_nulls_first()))
+def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The number of texts and both quartiles per feature and group, in columns n, q1 and q3."""
+    merged = sketches.groupBy(*keys, "feature", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "feature")
+    upto, size = F.sum("n").over(group.orderBy(F.col("bucket").asc_nulls_first())), F.sum("n").over(group)
     value = F.coalesce(F.pow(F.lit(BUCKET_GROWTH), F.col("bucket") - 0.5), F.lit(0.0))
-    ranked = merged.select("pool", "feature", value.alias("value"), (upto / F.sum("n").over(group)).alias("share"))
+    ranked = merged.select(*keys, "feature", value.alias("value"), (upto / size).alias("share"), size.alias("size"))
     quartile = lambda q: F.min(F.when(F.col("share") >= q, F.col("value")))
+    return ranked.groupBy(*keys, "feature").agg(F.first("size").alias("n"), quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+
+
+def _blended(groups: DataFrame, wider: DataFrame, *keys: str) -> DataFrame:
+    """``groups`` with quartiles drawn towards those of the wider group with equal ``keys``."""
+    wider = wider.select(F.struct(*keys, "feature", "q1", "q3").alias("_wider"))
+    same = F.col("feature") == F.col("_wider.feature")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_wider.{key}"))
+    mean = lambda q: (F.col("n") * F.col(q) + WIDER_TEXTS * F.col(f"_wider.{q}")) / (F.col("n") + WIDER_TEXTS)
+    return groups.join(wider, same).withColumns({q: mean(q) for q in ("q1", "q3")}).drop("_wider")
+
+
+def group_limits(sketches: DataFrame) -> DataFrame:
+    """The fences of every (lang, source), from its own and wider sketches: a struct (low, high) per feature."""
+    langs = _blended(_quartiles(sketches, "lang"), _quartiles(sketches))
+    quartiles = _blended(_quartiles(sketches, "lang", "source"), langs, "lang")
     least = F.create_map(*(F.lit(x) for kv in FEATURES.items() for x in kv))[F.col("feature")]
-    quartiles = ranked.groupBy("pool", "feature").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
     spread = SPREADS * F.greatest(F.col("q3") - F.col("q1"), least)
-    fences = quartiles.select("pool", "feature", F.struct((F.col("q1") - spread).alias("low"), (F.col("q3") + spread).alias("high")).alias("fence"))
-    fences = fences.groupBy("pool").pivot("feature", list(FEATURES)).agg(F.first("fence"))
-    return pooled.select("lang", "source", "pool").distinct().join(fences, "pool").drop("pool")
+    fence = F.struct((F.col("q1") - spread).alias("low"), (F.col("q3") + spread).alias("high"))
+    fences = quartiles.select("lang", "source", "feature", fence.alias("fence"))
+    return fences.groupBy("lang", "source").pivot("feature", list(FEATURES)).agg(F.first("fence"))
 
 
 def judge(features: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -142,7 +155,8 @@ def judge(features: DataFrame, lang: str = "lang", source: str = "source") -> Da
 
     ``features`` is read twice, so pass a stored table.
     """
-    limits = stored(group_limits(quantile_sketches(features, lang, source)), "quality-limits")
+    sketches = stored(quantile_sketches(features, lang, source), "quality-sketches")
+    limits = stored(group_limits(sketches), "quality-limits")
     limits = limits.select(F.struct("*").alias("_limits"))
     if limits.count() <= BROADCAST_GROUPS:
         limits = F.broadcast(limits)
