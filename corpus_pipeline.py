@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns those it keeps,
-with the columns of ``documents``; the last returns where each piece of text is packed.
+with the columns of ``documents``; the last returns packed sequences of token ids.
 Every stage is written as Parquet to the shared folder and read again, so a lost
 executor costs no finished stage.
 
@@ -50,11 +50,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 1024 tokens."""
+    """Sequences of at most 1024 token ids that hold all documents, and where each piece of a document lies in them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.select("doc_id", F.concat(token_ids(F.col("text"), tokenizer), F.lit(END_ID)).alias("ids"))
-    pieces = ids.select("doc_id", F.explode(packing.cut(F.col("ids"))).alias("p")).select("doc_id", "p.piece", "p.start", "p.length")
-    return packing.place(stored(pieces, "pieces"))
+    pieces = ids.select("doc_id", F.explode(packing.cut(F.col("ids"))).alias("p")).select("doc_id", "p.*")
+    return packing.packed_sequences(packing.place(stored(pieces, "pieces")))
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, vectors, warc
 from tidemark.llm.encoding import FileEncoder
 from tidemark.llm.storage import shared_folder, stored
@@ -99,6 +100,20 @@ def test_long_documents_are_cut_into_full_pieces(spark):
     assert b"".join(bytes(r.ids) for r in cut[:3]) == ids
 
 
+def test_documents_are_read_back_from_packed_sequences(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(BYTE_BPE))
+    rows = dict(enumerate(["", "short", *texts(30)[3:], " ".join(texts(40)[3:])]))
+    sequences = corpus_pipeline.pack(spark, spark.createDataFrame(list(rows.items()), "doc_id long, text string"), "").collect()
+    found, encoder = collections.defaultdict(dict), FileEncoder(BYTE_BPE)
+    for s in sequences:
+        ids = np.frombuffer(s.ids, "<u4").tolist()
+        assert sum(p.length for p in s.parts) == len(ids) <= 1024
+        for p in s.parts:
+            found[p.doc_id][p.start] = ids[p.offset : p.offset + p.length]
+    assert max(map(len, found.values())) > 1  # one document is longer than a sequence
+    assert {i: sum((x[k] for k in sorted(x)), []) for i, x in found.items()} == {i: [*encoder.ids(t).tolist(), 2] for i, t in rows.items()}
+
+
 def test_encoders_agree_with_the_library():
     rng, plain, words = random.Random(3), FileEncoder(BYTE_BPE), bpe.WordEncoder(WORD_BPE)
     library = [tokenizers.Tokenizer.from_file(p) for p in (BYTE_BPE, WORD_BPE)]

@@ -118,8 +118,8 @@ def place(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ids, packed as 32-bit integers, and its parts (doc_id, piece, offset, length)."""
-    part = F.struct("offset", "length", "doc_id", "piece", "ids")
+    """One row per sequence: its ids, packed as 32-bit integers, and its parts (offset, length, doc_id, piece, start)."""
+    part = F.struct("offset", "length", "doc_id", "piece", "start", "ids")
     joined = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
     return joined.select("sequence_id", ids.alias("ids"), F.transform("parts", lambda x: x.dropFields("ids")).alias("parts"))
