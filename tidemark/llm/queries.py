@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, vectors, warc
 from tidemark.llm.encoding import token_ids
 from tidemark.llm.storage import shared_folder, stored
+from tidemark.llm.token_counts import token_count
 from tidemark.sources.tables import read_table
 
 
@@ -60,6 +61,16 @@ def word_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+TOKEN_LIMIT = 512
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col("text"), _tokenizer("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 TOXIC_SCORE = 0.3
 
 
