@@ -199,16 +199,25 @@ def repair(numbered: DataFrame, prices: Prices = Prices()) -> DataFrame:
 
 def _edit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per edit, with the place of its turn; an inserted turn takes the place of the next one, or of the last."""
+    letters = lambda rows: pa.array(np.frombuffer("".join(rows).encode(), "S1").astype(str), pa.string())
+
+    def rows(places: list[np.ndarray], steps: list[np.ndarray], edits: list[str], given: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(places)), pa.array(np.concatenate(steps)), letters(edits), letters(given)], ["place", "step", "edit", "given"])
+
     for batch in batches:
+        places, steps, audits, given = [], [], [], []
         for row in batch.to_pylist():
-            if not row["audit"]:
-                continue
-            places = np.concatenate([b["place"] + np.arange(b["size"]) for b in row["blocks"]])
-            edits = np.frombuffer(row["audit"].encode(), "S1")
-            inserted = edits == b"I"
-            at = np.minimum(np.cumsum(~inserted) - ~inserted, len(places) - 1)
-            given = pa.array(np.frombuffer(row["given"].encode(), "S1").astype(str)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(places[at]), pa.array(np.arange(len(edits))), pa.array(edits.astype(str)).cast(pa.string()), given], ["place", "step", "edit", "given"])
+            turns = np.concatenate([b["place"] + np.arange(b["size"]) for b in row["blocks"]])
+            inserted = np.frombuffer(row["audit"].encode(), "S1") == b"I"
+            places.append(turns[np.minimum(np.cumsum(~inserted) - ~inserted, len(turns) - 1)])
+            steps.append(np.arange(len(inserted)))
+            audits.append(row["audit"])
+            given.append(row["given"])
+            if len(audits) == 1000 or len(row["audit"]) > 100_000:
+                yield rows(places, steps, audits, given)
+                places, steps, audits, given = [], [], [], []
+        if audits:
+            yield rows(places, steps, audits, given)
 
 
 def repaired_turns(numbered: DataFrame, repairs: DataFrame) -> DataFrame:
