@@ -169,3 +169,24 @@ def test_registered_concat_aggregate_matches_listagg(spark, sf001, odd_dir, scal
     via_udaf = {r["order_id"]: (r["events"], r["n_events"]) for r in aggregates.order_event_concat_sql(spark, base).collect()}
     via_listagg = {r["order_id"]: (r["events"], r["n_events"]) for r in aggregates.order_event_concat_udaf(spark, base).collect()}
     assert via_udaf == via_listagg
+
+
+def test_timer_chains_that_never_meet_take_a_fixed_number_of_passes(spark, monkeypatch):
+    """A view every 7 s under a 10 s timer leaves two chains side by side for ever, whatever the block."""
+    from tidemark.operators import timers as operator
+
+    seen = []
+    whole_groups = operator.whole_groups
+    monkeypatch.setattr(operator, "whole_groups", lambda *args: seen.append(1) or whole_groups(*args))
+    passes = set()
+    for n, block_rows in ((40, 3), (2000, 3), (2000, 1), (500, 10_000)):
+        views = [(user, i * 7_000_000 + user, i) for user in (0, 1) for i in range(n)] + [(2, i // 5, i) for i in range(100)]
+        df = spark.createDataFrame(views, "user_id long, us long, seq long").selectExpr("user_id", "timestamp_micros(us) as ts", "seq")
+        seen.clear()
+        got = sorted((r[0], _us(r[1]), r[2]) for r in operator.periodic_counts(df, "user_id", "ts", "seq", 10_000, block_rows).collect())
+        passes.add(len(seen))
+        want = []
+        for user in (0, 1):
+            want += [(user, i * 7_000_000 + user + 10_000_000, min(i + 2, n)) for i in range(0, n, 2)]
+        assert got == [*want, (2, 10_000_000, 100)]
+    assert passes == {3}

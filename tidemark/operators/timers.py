@@ -8,22 +8,26 @@ so the chain cannot be written as a window expression.
 
 To keep a busy key from landing in one task, each key's rows are cut into
 blocks of at most ``block_rows`` rows by their running position (computed
-slice by slice, see :mod:`tidemark.operators.ordered`). A block's chain
-depends only on the deadline pending when the block starts, so all blocks
-are walked in parallel from an assumed entry deadline, each block's exit
-deadline becomes the next block's entry, and the walk is repeated until no
-entry changes. The equations have one solution and every round settles at
-least one more block of each key, so the result is exact; chains started
-from different points merge within a few steps, so two or three rounds are
-usual. Counts are then read off a running count over rows and firings
-merged in time order.
+slice by slice, see :mod:`tidemark.operators.ordered`). What a block does
+depends only on the deadline pending when it starts, and that lies within one
+period of the block's first row. So three passes suffice, whatever the number
+of blocks:
+
+1. Every block of a key that has several finds, side by side with the others,
+   which deadline it leaves pending for each one it may be handed. Chains that
+   meet stay together, so this is a short step function.
+2. Each key applies the functions of its blocks one after another, which tells
+   every block the deadline it is really handed.
+3. Every block walks its chain and reports the timers that fire in it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,33 +39,77 @@ from tidemark.session import checkpoint
 BLOCK_ROWS = 1_000_000
 
 
-def _walk_blocks(period_us: int):
-    """Walk the chain of every block in a batch of whole blocks.
+def _groups(pdf: pd.DataFrame, columns: list[str]) -> Iterator[tuple[int, int]]:
+    """Where each run of rows with equal ``columns`` starts and ends."""
+    changed = np.zeros(len(pdf), dtype=bool)
+    changed[:1] = True
+    for c in columns:
+        values = pdf[c].to_numpy()
+        changed[1:] |= values[1:] != values[:-1]
+    starts = np.flatnonzero(changed).tolist()
+    return zip(starts, [*starts[1:], len(pdf)])
+
 
-    Rows carry ``_key, _block, _t`` and the block's entry deadline ``_din``
-    (null when nothing is pending). Returns one row per block with the
-    deadlines armed in it and the deadline pending at its end.
+def _handovers(period_us: int):
+    """For every block, the deadline it leaves pending as a step function of the one it is handed.
+
+    A deadline before ``_until[i]`` (and not before the previous step) leads to
+    ``_left[i]``. A deadline at or after the last step outlives the block.
     """
 
+    def find(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for a, b in _groups(pdf, ["_key", "_block"]):
+            t = pdf["_t"].to_numpy()[a:b]
+            deadlines = (t + period_us).tolist()
+            after = np.searchsorted(t, t + period_us, side="right").tolist()
+            left = deadlines
+            for i in range(len(t) - 1, -1, -1):
+                if after[i] < len(t):
+                    left[i] = left[after[i]]
+            # No deadline from before the block lies more than a period after its first row.
+            first = min(after[0] + 1, len(t))
+            ends = np.append(np.flatnonzero(np.diff(left[:first])), first - 1)
+            rows.append((pdf["_key"].iat[a], pdf["_block"].iat[a], t[ends], np.array(left)[ends]))
+        return pd.DataFrame(rows, columns=["_key", "_block", "_until", "_left"])
+
+    return find
+
+
+def _hand_on(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The deadline that each block is handed (none for a key's first), and whether it is the key's last block."""
+    handed, last = [], np.zeros(len(pdf), dtype=bool)
+    for a, b in _groups(pdf, ["_key"]):
+        pending = None
+        for until, left in zip(pdf["_until"].iloc[a:b], pdf["_left"].iloc[a:b]):
+            handed.append(pending)
+            step = 0 if pending is None else int(np.searchsorted(until, pending, side="right"))
+            pending = int(left[step]) if step < len(left) else pending
+        last[b - 1] = True
+    return pd.DataFrame({"_key": pdf["_key"], "_block": pdf["_block"], "_handed": pd.array(handed, dtype="Int64"), "_last": last})
+
+
+def _firings(period_us: int, block_rows: int):
+    """Every timer that fires before a later row of its block, or at the end of the key's last block, and the count then."""
+
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys, blocks, fires, outs = [], [], [], []
-        for (key, block), g in pdf.groupby(["_key", "_block"], sort=False):
-            t = g["_t"].to_numpy(dtype=np.int64)
-            din = g["_din"].iloc[0]
-            pending = None if pd.isna(din) else int(din)
-            i = 0 if pending is None else int(np.searchsorted(t, pending, side="right"))
-            armed = []
-            while i < len(t):
-                pending = int(t[i]) + period_us
-                armed.append(pending)
-                i = int(np.searchsorted(t, pending, side="right"))
-            keys.append(key)
-            blocks.append(int(block))
-            fires.append(armed)
-            outs.append(pending)
-        return pd.DataFrame(
-            {"_key": keys, "_block": blocks, "_fires": fires, "_dout": pd.array(outs, dtype="Int64")}
-        )
+        keys, fires, counts = [], [], []
+        times, handed, last = pdf["_t"].to_numpy(), pdf["_handed"], pdf["_last"].to_numpy()
+        for a, b in _groups(pdf, ["_key", "_block"]):
+            t = times[a:b]
+            after = np.searchsorted(t, t + period_us, side="right").tolist()
+            key, before = pdf["_key"].iat[a], int(pdf["_block"].iat[a]) * block_rows
+            pending, at = (int(t[0]) + period_us, after[0]) if pd.isna(handed.iat[a]) else (int(handed.iat[a]), int(np.searchsorted(t, handed.iat[a], side="right")))
+            while at < len(t):
+                keys.append(key)
+                fires.append(pending)
+                counts.append(before + at)
+                pending, at = int(t[at]) + period_us, after[at]
+            if last[a]:
+                keys.append(key)
+                fires.append(pending)
+                counts.append(before + at)
+        return pd.DataFrame({"_key": keys, "_t": np.array(fires, np.int64), "cnt": np.array(counts, np.int64)})
 
     return walk
 
@@ -78,37 +126,22 @@ def periodic_counts(
     rows = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_key"), F.unix_micros(time_col).alias("_t"), F.col(tie).alias("_tie")
     )
-    one = F.lit(1).cast("long")
-    zero = F.lit(0).cast("long")
-    positioned = running(rows, ["_key"], ["_t", "_tie"], {"_pos": ("sum", one)})
+    positioned = running(rows, ["_key"], ["_t", "_tie"], {"_pos": ("sum", F.lit(1).cast("long"))})
     block = F.floor((F.col("_pos") - 1) / F.lit(block_rows)).cast("long").alias("_block")
-    blocked = checkpoint(positioned.select("_key", "_t", "_tie", block))
-    schema = T.StructType(
-        [
-            T.StructField("_key", rows.schema["_key"].dataType),
-            T.StructField("_block", T.LongType()),
-            T.StructField("_fires", T.ArrayType(T.LongType())),
-            T.StructField("_dout", T.LongType()),
-        ]
+    blocked = checkpoint(positioned.select("_key", "_t", block))
+
+    key_field, number = T.StructField("_key", rows.schema["_key"].dataType), T.LongType()
+    several = blocked.where("_block = 1").select("_key").distinct()
+    steps = whole_groups(
+        blocked.join(several, "_key", "left_semi"), ["_key", "_block"], ["_t"], _handovers(period_us),
+        T.StructType([key_field, T.StructField("_block", number), T.StructField("_until", T.ArrayType(number)), T.StructField("_left", T.ArrayType(number))]),
+    )
+    handed = whole_groups(
+        steps, ["_key"], ["_block"], _hand_on,
+        T.StructType([key_field, T.StructField("_block", number), T.StructField("_handed", number), T.StructField("_last", T.BooleanType())]),
     )
-    walk = _walk_blocks(period_us)
-    by_block = Window.partitionBy("_key").orderBy("_block")
-    entries = checkpoint(blocked.select("_key", "_block").distinct().withColumn("_din", F.lit(None).cast("long")))
-    while True:
-        fed = blocked.join(entries, ["_key", "_block"])
-        walked = checkpoint(whole_groups(fed, ["_key", "_block"], ["_t", "_tie"], walk, schema))
-        following = checkpoint(walked.select("_key", "_block", F.lag("_dout").over(by_block).alias("_next_din")))
-        moved = following.join(entries, ["_key", "_block"]).where(~F.col("_next_din").eqNullSafe(F.col("_din")))
-        settled = moved.limit(1).count() == 0
-        entries = following.withColumnRenamed("_next_din", "_din")
-        if settled:
-            break
-
-    fires = walked.select("_key", F.explode("_fires").alias("_t"))
-    merged = rows.select("_key", "_t", F.lit(0).alias("_kind"), F.col("_tie").cast("long").alias("_tie")).unionByName(
-        fires.select("_key", "_t", F.lit(1).alias("_kind"), zero.alias("_tie"))
+    fed = blocked.join(handed, ["_key", "_block"], "left").withColumn("_last", F.coalesce("_last", F.lit(True)))
+    firings = whole_groups(
+        fed, ["_key", "_block"], ["_t"], _firings(period_us, block_rows), T.StructType([key_field, T.StructField("_t", number), T.StructField("cnt", number)])
     )
-    counts = {"cnt": ("sum", F.when(F.col("_kind") == 0, one).otherwise(zero))}
-    counted = running(merged, ["_key"], ["_t", "_kind", "_tie"], counts)
-    firings = counted.where(F.col("_kind") == 1)
     return firings.select(F.col("_key").alias(key), F.timestamp_micros("_t").alias("fire_ts"), "cnt")
