@@ -11,12 +11,11 @@ from tidemark.streaming.sources import table_stream
 def test_outputs_land_apart_and_restarts_repeat_nothing(spark, tmp_path):
     landing = str(tmp_path / "landing")
     late = F.col("status") == "timeout"
-    for first in (0, 10):  # the second pass restarts both queries after new rows have landed
+    for first in (0, 10):  # the second pass restarts the query after new rows have landed
         rows = spark.createDataFrame([(first, "paid"), (first + 1, "timeout"), (first + 2, "paid")], "id long, status string")
         rows.write.mode("append").parquet(landing)
         stream = table_stream(spark, landing, rows.schema)
-        for query in write_outputs(stream, {"timeouts": late, "reports": ~late}, str(tmp_path / "out"), str(tmp_path / "progress"), available_now=True):
-            query.awaitTermination()
+        write_outputs(stream, {"timeouts": late, "reports": ~late}, str(tmp_path / "out"), str(tmp_path / "progress"), available_now=True).awaitTermination()
     ids = lambda name: sorted(r.id for r in spark.read.parquet(str(tmp_path / "out" / name)).collect())
     assert ids("timeouts") == [1, 11] and ids("reports") == [0, 2, 10, 12]
 

@@ -108,8 +108,11 @@ def test_chunks_are_full_except_the_last(spark, sf001, scratch):
 
 def test_file_sink_writes_every_line(spark, sf001, scratch):
     lines = records.click_file_sink(spark, sf001)
-    write_lines(lines, f"{scratch}/out", max_records_per_file=5000)
-    back = spark.read.text(f"{scratch}/out")
+    write_lines(lines, f"{scratch}/out", max_bytes=100_000)
+    longest = lines.agg(F.max(F.octet_length("line"))).head()[0] + 1
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{scratch}/out/*/*.txt")]
+    assert max(sizes) < 100_000 + longest and sum(sizes) / len(sizes) > 50_000
+    back = spark.read.text(f"{scratch}/out").select("value")
     assert back.count() == lines.count()
     assert back.exceptAll(lines.select(F.col("line").alias("value"))).count() == 0
 

@@ -6,6 +6,7 @@ the end of a finite input, the test appends one made-up row far in the
 future to move the watermark past everything, and drops its own output.
 """
 
+import glob
 import os
 import tempfile
 
@@ -182,12 +183,12 @@ def test_stream_lines_rolls_and_commits(spark, sf0001):
     pv = read_table(spark, sf0001, "page_views", ["seq", "arrival_ts", "user_id", "url", "ts"])
     replay_folder(pv, ["arrival_ts", "seq"], f"{work}/landing", 2)
     stream = table_stream(spark, f"{work}/landing", pv.schema, 1).select(click_line("user_id", "url", "ts").alias("line"))
-    q = stream_lines(stream, f"{work}/out", f"{work}/ckpt", roll_every="1 second", max_records_per_file=1000)
+    q = stream_lines(stream, f"{work}/out", f"{work}/ckpt", roll_every="1 second", max_bytes=50_000)
     q.processAllAvailable()
     q.stop()
     back = spark.read.text(f"{work}/out")
     assert back.count() == pv.count()
-    assert len([f for f in os.listdir(f"{work}/out") if f.endswith(".txt")]) >= 4
+    assert len(glob.glob(f"{work}/out/*/*.txt")) >= 4
 
 
 def test_late_dropping_counts_never_exceed_table_counts(spark, sf0001):

@@ -14,13 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import HOUR, SECOND, Duration, epoch_ms, floor_to, ms_to_ts, plus, to_ms
-from tidemark.operators.watermarks import bounded_watermarks, window_late_flag
+from tidemark.functions.timecols import HOUR, SECOND, Duration, epoch_ms, ms_to_ts, plus, to_ms
 from tidemark.session import checkpoint_dir
 from tidemark.sinks.stores import chunk_rows
 from tidemark.sinks.upsert import merge_counts, read_counts
 from tidemark.sources.tables import TABLE_COLUMNS, read_table, table_path
 from tidemark.streaming.jobs import as_sql_view
+from tidemark.streaming.reports import flag_late_rows
 from tidemark.streaming.sources import replay_slices, table_stream
 
 REPLAY_SLICES = 4
@@ -71,21 +71,15 @@ def streaming_late_dropping_counts(
     micro-batches change the result.
     """
     work = _work_dir(spark, "late-dropping-counts")
-    s = to_ms(size)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        seen = spark.read.schema("latest timestamp").parquet(f"{work}/seen/after={batch_id - 1}").head()[0] if batch_id else None
-        rows = bounded_watermarks(batch.select("arrival_ts", "seq", "user_id", "ts"), ["arrival_ts", "seq"], "ts", delay)
-        carried = plus(F.lit(seen).cast("timestamp"), -to_ms(delay) - 1)
-        rows = rows.withColumn("wm_before", F.greatest("wm_before", carried)).withColumn("_ws", floor_to(epoch_ms("ts"), s))
-        counted = rows.where(~window_late_flag(F.col("_ws"), s) & F.col("user_id").isNotNull())
-        counted.groupBy("user_id", "_ws").agg(F.count("*").alias("cnt")).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
-        latest = batch.agg(F.greatest(F.max("ts"), F.lit(seen).cast("timestamp")).alias("latest"))
-        latest.write.mode("overwrite").parquet(f"{work}/seen/after={batch_id}")
+        rows = flag_late_rows(batch.select("arrival_ts", "seq", "user_id", "ts"), batch_id, ["arrival_ts", "seq"], "ts", size, delay, f"{work}/seen")
+        counted = rows.where(~F.col("is_late") & F.col("user_id").isNotNull()).groupBy("user_id", "window_start")
+        counted.agg(F.count("*").alias("cnt")).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
 
     _replay_views(spark, base_dir, work, slices, each)
-    counts = spark.read.schema("user_id string, _ws long, cnt long").parquet(f"{work}/out").groupBy("user_id", "_ws").agg(F.sum("cnt").alias("cnt"))
-    return counts.select("user_id", ms_to_ts(F.col("_ws")).alias("window_start"), ms_to_ts(F.col("_ws") + F.lit(s)).alias("window_end"), "cnt")
+    counts = spark.read.schema("user_id string, window_start timestamp, cnt long").parquet(f"{work}/out").groupBy("user_id", "window_start")
+    return counts.agg(F.sum("cnt").alias("cnt")).select("user_id", "window_start", plus(F.col("window_start"), size).alias("window_end"), "cnt")
 
 
 def hourly_url_counts_upsert(

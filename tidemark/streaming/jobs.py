@@ -8,12 +8,15 @@ into a folder named after its batch id, so a replayed batch overwrites.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timecols import Duration, plus, to_ms
 from tidemark.operators.text import parse_click_lines, token_occurrences
+from tidemark.sources.text import number_lines
 from tidemark.streaming.state import running_count_stream
 
 
@@ -109,38 +112,41 @@ def as_sql_view(stream: DataFrame, name: str, ts: str | None = None, delay: Dura
     stream.createOrReplaceTempView(name)
 
 
-def write_outputs(
-    stream: DataFrame, outputs: dict[str, Column], path: str, checkpoint: str, available_now: bool = False
-) -> list[StreamingQuery]:
-    """Append the rows that meet each condition to a folder of their own, ``path/<name>``.
+def start_batches(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Run ``each(batch, batch_id)`` for every micro-batch, to the end of the input at hand with ``available_now``."""
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def write_batch_outputs(batch: DataFrame, outputs: dict[str, Column], path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch that meet each condition to ``path/<name>/batch=<id>``, replacing them on replay."""
+    batch = batch.persist()
+    for name, condition in outputs.items():
+        batch.where(condition).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}/batch={batch_id}")
+    batch.unpersist()
+
+
+def write_outputs(stream: DataFrame, outputs: dict[str, Column], path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write the rows that meet each condition to a folder of their own, ``path/<name>``.
 
     This keeps late rows, timeouts, unmatched payments or alerts apart from the
-    regular reports. Each output is a file sink with its own progress below
-    ``checkpoint``, so a restart neither loses nor repeats rows; the source is
-    read once per output. With ``available_now`` the queries end with the input
-    at hand.
+    regular reports. The stream runs once for all outputs, and a restart from
+    ``checkpoint`` neither loses nor repeats rows.
     """
-    queries = []
-    for name, condition in outputs.items():
-        writer = stream.where(condition).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start(f"{path.rstrip('/')}/{name}"))
-    return queries
+    return start_batches(stream, lambda batch, batch_id: write_batch_outputs(batch, outputs, path, batch_id), checkpoint, available_now)
 
 
 def ingest_logs(logs: DataFrame, clicks_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
     """Parse collector log lines into a click table and a quarantine folder.
 
-    ``logs`` has ``file_name, line_no, line`` (see
-    :func:`tidemark.streaming.sources.log_file_stream`). Each micro-batch
+    ``logs`` comes from :func:`tidemark.streaming.sources.log_file_stream`. Each micro-batch
     writes both outputs into folders named after its batch id, replacing
     them on replay, so a restart from ``checkpoint`` neither loses nor
     repeats lines.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_click_lines(batch, "line").persist()
+        parsed = parse_click_lines(number_lines(batch), "line").persist()
         valid = parsed.where(F.col("error").isNull()).select("file_name", "line_no", "user_id", "url", "ts")
         bad = parsed.where(F.col("error").isNotNull()).select("file_name", "line_no", "line", "error")
         valid.write.mode("overwrite").parquet(f"{clicks_path.rstrip('/')}/batch={batch_id}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.ordered import BUCKET, order_buckets
+from tidemark.sources.text import line_pieces
 
 
 def table_stream(
@@ -25,37 +26,16 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text lines of files landing in a watched folder: one row per line, ``value``."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder)
-
-
 def log_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of collector log files with their file and 1-based line number.
+    """Lines of collector log files landing below ``folder``: ``file_name``, ``piece`` and ``line``.
 
-    Returns ``file_name`` (path below ``folder``), ``line_no`` and ``line``.
-    Files are read whole so that line numbers are exact; a final newline
-    does not make an extra empty line. A carriage return before the newline
-    stays in the line, as in the landed tables.
+    Large files are read in pieces by many tasks. All pieces of a file come in one
+    micro-batch, where :func:`tidemark.sources.text.number_lines` numbers the lines.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), "value")
-    root = folder.rstrip("/") + "/"
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    lines = files.select(
-        F.regexp_replace(F.col("_path"), "^.*?" + _escape(root.split("://")[-1]), "").alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"),
-    )
-    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    return "\\Q" + text + "\\E"
+    return line_pieces(reader, folder)
 
 
 def replay_slices(df: DataFrame, order: list[str], folder: str, slices: int) -> Iterator[str]:
