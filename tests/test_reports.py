@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import MINUTE, SECOND
-from tidemark.plans import joins, patterns, watermarks
+from tidemark.plans import joins, patterns, running, watermarks, windows
 from tidemark.sources.tables import read_table
-from tidemark.streaming import reports
+from tidemark.streaming import jobs, reports
 from tidemark.streaming.sources import table_stream
 
 HOURS = 6 * 60 * MINUTE
@@ -39,7 +39,7 @@ def rows(df, *columns):
 
 def test_late_views_land_apart(spark, base, tmp_path):
     views = read_table(spark, base, "page_views", ["seq", "arrival_ts", "user_id", "ts"])
-    cut = views.agg(F.median("arrival_ts")).head()[0]
+    cut = F.timestamp_micros(F.lit(int(views.agg(F.median(F.unix_micros("arrival_ts"))).head()[0])))
     out, landing = str(tmp_path / "out"), str(tmp_path / "in")
     for i, part in enumerate((F.col("arrival_ts") <= cut, F.col("arrival_ts") > cut)):
         views.where(part).write.parquet(f"{landing}/{i}")
@@ -51,6 +51,32 @@ def test_late_views_land_apart(spark, base, tmp_path):
         assert rows(spark.read.parquet(f"{out}/{name}"), *columns) == rows(audit.where(F.col("is_late") == late), *columns)
 
 
+def test_visitors_of_a_window_are_counted_once(spark, base, tmp_path):
+    views = read_table(spark, base, "page_views", ["seq", "user_id", "ts"])
+    out = str(tmp_path / "out")
+    for stream in landings(spark, views, "seq", str(tmp_path / "in"), seq=-1, user_id="zz", ts=FAR):
+        visitors = jobs.unique_keys_stream(stream, "ts", "user_id", 10 * SECOND, HOURS)
+        jobs.to_batch_folders(visitors, out, str(tmp_path / "progress"), mode="append").awaitTermination()
+    table = windows.window_unique_visitors(spark, base)
+    assert rows(spark.read.parquet(out), *table.columns) == rows(table, *table.columns)
+
+
+def test_leader_lives_on_between_batches(spark, base, tmp_path):
+    views = read_table(spark, base, "page_views", ["seq", "arrival_ts", "user_id"])
+    times = views.select(F.expr("percentile(unix_micros(arrival_ts), array(0.1, 0.3, 0.7))")).head()[0]
+    bounds, out = [0, *map(int, times), 1 << 62], str(tmp_path / "out")
+    table = running.running_leader(spark, base).collect()
+    seen = 0
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        views.where(f"unix_micros(arrival_ts) > {low} and unix_micros(arrival_ts) <= {high}").write.parquet(str(tmp_path / "in" / str(i)))
+        stream = table_stream(spark, str(tmp_path / "in"), views.schema)
+        reports.report_leader(stream, out, str(tmp_path / "progress"), "user_id", ["arrival_ts", "seq"], available_now=True).awaitTermination()
+        found = {r.seq: (r.leader, r.leader_cnt) for r in spark.read.parquet(f"{out}/leaders").collect()}
+        assert len(found) > seen and found == {r.seq: (r.leader_user_id, r.leader_cnt) for r in table if r.seq in found}
+        seen = len(found)
+    assert seen == len(table)
+
+
 def test_timeouts_land_apart(spark, base, tmp_path):
     events = read_table(spark, base, "order_events", ["event_id", "user_id", "order_id", "event_type", "ts"])
     out = str(tmp_path / "out")

@@ -17,7 +17,7 @@ from tidemark.operators.text import running_word_count
 from tidemark.plans import patterns, windows
 from tidemark.sinks.upsert import merge_counts, read_counts
 from tidemark.sources.tables import read_table
-from tidemark.streaming import jobs, state
+from tidemark.streaming import jobs, reports, state
 from tidemark.streaming.sources import log_file_stream, replay_folder, table_stream
 
 
@@ -146,9 +146,8 @@ def test_top_n_stream_equals_table(spark, sf0001):
     )
     far.write.parquet(f"{work}/landing/slice_99999")
     stream = table_stream(spark, f"{work}/landing", pv.schema, 1)
-    top = jobs.top_n_stream(stream, "ts", "url", 10_000, 5_000, 10**9, 2)
-    jobs.to_batch_folders(top, f"{work}/out", f"{work}/ckpt", mode="append").awaitTermination()
-    got = spark.read.parquet(f"{work}/out").where(F.col("url") != "./closing-row")
+    reports.report_top_keys(stream, f"{work}/out", f"{work}/ckpt", "ts", "url", 10_000, 5_000, 10**9, 2, available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{work}/out/top").where(F.col("url") != "./closing-row")
     want = windows.sliding_top_urls(spark, sf0001)
     cols = ["window_start", "rank", "url", "cnt"]
     assert _rows(got, cols) == _rows(want, cols)

@@ -72,14 +72,18 @@ def running_leader(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     Adds ``leader`` and ``leader_cnt``.
     """
     counted = checkpoint(running(df, [key], order, {"_cnt": ("sum", _one())}))
-    pos = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    standing = F.struct(F.col("_cnt").alias("c"), *pos, F.col(key).alias("k"))
-    led = running(counted, [], order, {"_lead": ("max", standing)}, bucketed=True)
-    return led.select(
-        *[c for c in led.columns if c not in ("_lead", "_cnt")],
-        F.col("_lead.k").alias("leader"),
-        F.col("_lead.c").alias("leader_cnt"),
-    )
+    led = running(counted, [], order, {"_lead": ("max", standing(key, order))}, bucketed=True)
+    return with_leader(led).drop("_cnt")
+
+
+def standing(key: str, order: list[str]) -> Column:
+    """A row's standing for its key: the running count ``_cnt`` that it reached, where, and the key."""
+    return F.struct(F.col("_cnt").alias("c"), *(F.col(o).alias(f"_o{i}") for i, o in enumerate(order)), F.col(key).alias("k"))
+
+
+def with_leader(led: DataFrame) -> DataFrame:
+    """Read ``leader`` and ``leader_cnt`` off the largest standing ``_lead``."""
+    return led.select(*(c for c in led.columns if c != "_lead"), F.col("_lead.k").alias("leader"), F.col("_lead.c").alias("leader_cnt"))
 
 
 def count_changelog(df: DataFrame, key: str, order: list[str], counted: Column) -> DataFrame:

@@ -45,29 +45,16 @@ def window_counts_stream(
     )
 
 
-def top_n_stream(stream: DataFrame, ts: str, key: str, size: Duration, slide: Duration, delay: Duration, n: int) -> DataFrame:
-    """The ``n`` keys with most rows per sliding window, once the window closes.
+def unique_keys_stream(stream: DataFrame, ts: str, key: str, size: Duration, delay: Duration) -> DataFrame:
+    """Exact number of distinct non-null keys per tumbling window, once the window closes.
 
-    ``row_number`` is not available on streams, so the ranking is a second
-    aggregation on the same window that sorts the window's (count, key)
-    pairs; Spark chains the two stateful operators on the watermark.
+    The first stateful step passes each key once per window, the second counts what
+    is passed. State is one row per key and window, spread over all tasks; no window
+    is ever held as a set.
     """
-    counted = (
-        stream.withWatermark(ts, _interval(delay))
-        .groupBy(F.window(ts, _interval(size), _interval(slide)).alias("window"), key)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    ranked = counted.groupBy("window").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col(key).alias("k")))), 1, n).alias("top")
-    )
-    exploded = ranked.select("window", F.posexplode("top").alias("i", "t"))
-    return exploded.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("t.k").alias(key),
-        (-F.col("t.neg")).alias("cnt"),
-    )
+    placed = stream.where(F.col(key).isNotNull()).withWatermark(ts, _interval(delay)).select(F.window(ts, _interval(size)).alias("window"), key)
+    counted = placed.dropDuplicates(["window", key]).groupBy("window").agg(F.count("*").alias("uv"))
+    return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "uv")
 
 
 def interval_join_stream(

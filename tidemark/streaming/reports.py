@@ -1,7 +1,8 @@
 """Continuous reports whose exceptions land apart from their regular rows.
 
 Each report is one query that writes below ``path`` a folder per output: late views,
-orders that timed out, payments that one side lacks, runs of failed logins. Every
+orders that timed out, payments that one side lacks, runs of failed logins. Two rankings
+work the same way: the top keys of each window, and the leader after every row. Every
 micro-batch has folders of its own, which a repeated batch writes anew; so a restart from
 the same ``checkpoint`` neither loses nor repeats rows. With ``available_now`` a
 report ends with the input at hand.
@@ -11,13 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timecols import Duration, epoch_ms, floor_to, ms_to_ts, plus, to_ms
+from tidemark.operators.ordered import running
 from tidemark.operators.reconcile import LEFT_ALONE, MATCHED, RIGHT_ALONE
+from tidemark.operators.running import standing, with_leader
 from tidemark.operators.watermarks import bounded_watermarks, window_late_flag
-from tidemark.streaming.jobs import _interval, start_batches, write_batch_outputs, write_outputs
-from tidemark.streaming.state import consecutive_stream, pay_timeout_stream, reconcile_stream
+from tidemark.operators.windows import top_n
+from tidemark.streaming.jobs import _interval, start_batches, window_counts_stream, write_batch_outputs, write_outputs
+from tidemark.streaming.state import consecutive_stream, pay_timeout_stream, reconcile_stream, running_count_stream
 
 
 def flag_late_rows(batch: DataFrame, batch_id: int, order: list[str], ts: str, size: Duration, delay: Duration, seen: str) -> DataFrame:
@@ -36,6 +41,43 @@ def flag_late_rows(batch: DataFrame, batch_id: int, order: list[str], ts: str, s
     return rows.withColumn("window_start", ms_to_ts(start)).withColumn("is_late", window_late_flag(start, s))
 
 
+def report_top_keys(stream: DataFrame, path: str, checkpoint: str, ts: str, key: str, size: Duration, slide: Duration, delay: Duration, n: int, available_now: bool = False) -> StreamingQuery:
+    """``top``: the ``n`` keys with most rows per sliding window, once the watermark closes it; ties by key.
+
+    All counts of a window come in the micro-batch in which it closes, where they are
+    ranked as a table: every task passes on its first ``n`` keys of a window at most,
+    and the ranking merges those.
+    """
+    counts = window_counts_stream(stream.where(F.col(key).isNotNull()), ts, [key], size, delay, slide)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_start"], [F.col("cnt").desc(), F.col(key)], n)
+        write_batch_outputs(ranked, {"top": F.lit(True)}, path, batch_id)
+
+    return start_batches(counts, each, checkpoint, available_now)
+
+
+def report_leader(stream: DataFrame, path: str, checkpoint: str, key: str, order: list[str], available_now: bool = False) -> StreamingQuery:
+    """``leaders``: every row with the key that has most rows after it (``leader``, ``leader_cnt``); ties go to the key that got there last.
+
+    Counts per key are state of the stream. The best standing so far is one row, which
+    each micro-batch takes over from the one before, below ``path/_best``.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark, best = batch.sparkSession, f"{path.rstrip('/')}/_best"
+        rows = running(batch, [], order, {"_lead": ("max", standing(key, order))})
+        kind = rows.schema["_lead"].dataType
+        before = spark.read.schema(T.StructType([T.StructField("best", kind)])).parquet(f"{best}/after={batch_id - 1}").head()[0] if batch_id else None
+        carried = F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(before, kind))) if before else F.lit(None).cast(kind)
+        rows = rows.withColumn("_lead", F.greatest("_lead", carried)).persist()
+        rows.agg(F.greatest(F.max("_lead"), carried).alias("best")).write.mode("overwrite").parquet(f"{best}/after={batch_id}")
+        write_batch_outputs(with_leader(rows).drop("_cnt"), {"leaders": F.lit(True)}, path, batch_id)
+        rows.unpersist()
+
+    return start_batches(running_count_stream(stream.where(F.col(key).isNotNull()), key, order, "_cnt"), each, checkpoint, available_now)
+
+
 def report_late_views(
     views: DataFrame, path: str, checkpoint: str, size: Duration, delay: Duration, order: tuple[str, ...] = ("arrival_ts", "seq"), available_now: bool = False
 ) -> StreamingQuery:
