@@ -16,7 +16,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import bpe, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, vectors, warc
+from tidemark.llm import bpe, encoding, near_dups, ngram_lm, packing, pii, quality, token_files, toxicity, vectors, warc
 from tidemark.llm.encoding import FileEncoder
 from tidemark.llm.storage import shared_folder, stored
 from tidemark.llm.words import word_hashes
@@ -120,8 +120,20 @@ def test_encoders_agree_with_the_library():
     for text in ["", "ab" * 700, *("".join(rng.choices(PIECES, k=rng.randrange(15))) for _ in range(3000))]:
         assert plain.ids(text).tolist() == library[0].encode(text, add_special_tokens=False).ids
         ids = library[1].encode(text, add_special_tokens=False).ids
-        assert words.encode(text).tolist() == ids
-        assert words.decode(ids) == library[1].decode(ids, skip_special_tokens=False)
+        assert words.encode(pa.array([text])).to_pylist() == [ids]
+        assert words.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library[1].decode(ids, skip_special_tokens=False)]
+
+
+def test_many_texts_are_encoded_together(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 2000)  # what is remembered is given up again and again
+    rng = random.Random(7)
+    rows = [None, "", *("".join(rng.choices([*PIECES, "\u3000", "\x85", "\x0b"], k=rng.randrange(12))) for _ in range(3000))]
+    for path, encoder in ((BYTE_BPE, FileEncoder(BYTE_BPE)), (WORD_BPE, FileEncoder(WORD_BPE)), (WORD_BPE, bpe.WordEncoder(WORD_BPE))):
+        library = tokenizers.Tokenizer.from_file(path)
+        for at in range(0, len(rows), 500):
+            part = rows[at : at + 500]
+            found = [np.frombuffer(x, "<u4").tolist() if isinstance(x, bytes) else x for x in encoder.encode(pa.array(part, pa.string())).to_pylist()]
+            assert found == [library.encode(t or "", add_special_tokens=False).ids for t in part]
 
 
 def test_texts_are_decoded_in_spark(spark):

@@ -13,17 +13,17 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.encoding import PieceCache, id_lists, packed
+from tidemark.llm.encoding import PieceTable, joined_ids, text_blocks
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
@@ -42,18 +42,22 @@ def byte_signs() -> list[str]:
 class WordEncoder:
     """Vocabulary, merge ranks and special tokens of a tokenizer file."""
 
+    # Bytes of text whose words are held as Python strings at once.
+    TOGETHER = 1_000_000
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (vocab | self.special).items()}
+        tokens = {i: t for t, i in (vocab | self.special).items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         # A pair of adjacent ids -> (rank, id of the merged part) in one integer.
         self.ranks = {(vocab[a], vocab[b]): rank << 20 | vocab[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.inner = [vocab[s] for s in byte_signs()]
         self.final = [vocab[s + WORD_END] for s in byte_signs()]
         self.split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.cache = PieceCache(lambda words: (packed(self.merge(x)) for x in words))
+        self.words = PieceTable(self._merge_all)
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
@@ -95,28 +99,41 @@ class WordEncoder:
             offer(at)
         return [p for p in parts if p >= 0]
 
-    def _pieces(self, text: str) -> Iterator[str | int]:
+    def _merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [[self.special[x]] if x in self.special else self.merge(x) for x in words]
+        return np.array([i for x in ids for i in x], "<u4"), np.array([len(x) for x in ids], np.int64)
+
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """The words and special tokens of a text."""
         at = 0
         for m in self.split.finditer(text) if self.split else ():
-            yield text[at : m.start()]
-            yield self.special[m.group()]
+            yield from (self._split_plain(text[at : m.start()]), [m.group()])
             at = m.end()
-        yield text[at:]
+        yield self._split_plain(text[at:])
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text. Special tokens in it keep their own ids."""
-        out = []
-        for piece in self._pieces(text or ""):
-            if isinstance(piece, int):
-                out.append(np.array([piece], "<u4"))
-            else:
-                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()  # a final sigma is no other letter here
-                out.append(self.cache.ids(WORDS.findall(plain)))
-        return out[0] if len(out) == 1 else np.concatenate(out)
+    def _split_plain(self, text: str) -> list[str]:
+        # A final sigma is no other letter here.
+        return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens joined by spaces, special ones included."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of whole texts as lists. Special tokens in them keep their own ids."""
+        out = []
+        for block in text_blocks(texts, self.TOGETHER):
+            found, ends = [], []
+            for text in block.to_pylist():
+                for words in self._split(text):
+                    found += words
+                ends.append(len(found))
+            packed = joined_ids(self.words.find(pa.array(found, pa.large_string())), np.array(ends))
+            _, offsets, data = packed.buffers()
+            out.append(pa.ListArray.from_arrays((np.frombuffer(offsets, np.int64) // 4).astype(np.int32), np.frombuffer(data, np.int32)))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The tokens of each list joined by spaces, special ones included; null for null."""
+        sizes = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        tokens = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), self.tokens.take(lists.flatten()))
+        return pc.if_else(lists.is_valid(), pc.binary_join(tokens, " "), None)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -134,8 +151,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = word_encoder(path)
-        return id_lists([encoder.encode(x.as_py()) for x in texts])
+        return word_encoder(path).encode(texts)
 
     return ids(text)
 
@@ -145,9 +161,6 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def text(lists: pa.Array) -> pa.Array:
-        encoder = word_encoder(path)
-        ids = iter(lists.flatten().to_numpy(zero_copy_only=False).tolist())
-        sizes = lists.value_lengths().to_pylist()
-        return pa.array([None if n is None else encoder.decode(islice(ids, n)) for n in sizes], pa.string())
+        return word_encoder(path).decode(lists).cast(pa.string())
 
     return text(ids)

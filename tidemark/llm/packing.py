@@ -105,7 +105,9 @@ def place(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -
     sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64(*pieces.columns), F.lit(slices)).cast("int"))
     sizes = sliced.groupBy(F.col(length).alias("_l"), F.col("_slice").alias("_s")).agg(F.count("*").alias("_n"))
     before = F.coalesce(F.sum("_n").over(Window.partitionBy("_l").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = F.row_number().over(Window.partitionBy(length, "_slice").orderBy(*[c for c, kind in pieces.dtypes if not kind.startswith("map")]))
+    # Ids and other bytes take part by a hash.
+    order = [F.xxhash64(c) if kind == "binary" else F.col(c) for c, kind in pieces.dtypes if not kind.startswith("map")]
+    within = F.row_number().over(Window.partitionBy(length, "_slice").orderBy(*order))
     ranked = sliced.withColumn("_within", within)
     if slices > 1:
         ranked = ranked.join(sizes.withColumn("_before", before), (F.col(length) == F.col("_l")) & (F.col("_slice") == F.col("_s")))

@@ -94,8 +94,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         codec = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=True)
         number, rows, size = TaskContext.get().partitionId() << 24, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.ids(text.as_py()), end_id)
+            for doc_id, packed in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+                ids = np.append(np.frombuffer(packed.as_buffer(), "<u4"), end_id)
                 frame = codec.compress(ids.astype(f"<u{width}").tobytes())
                 if rows and size + len(frame) > shard_bytes:
                     yield pa.record_batch([pa.array([pack_shard(number, width, dictionary, rows)], pa.binary())], ["value"])
