@@ -279,5 +279,13 @@ def test_nearest_vectors_have_high_recall(spark):
     assert right >= 0.9 * 300 and set(found) == set(range(0, 600, 20))
 
 
+def test_repeated_vectors_and_queries_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)]
+    df = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    found = vectors.nearest(df, df.where("vec_id = 9")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(i + 1, v) for i, v in enumerate([8, 10, 7, 11, 6, 12, 5, 13, 4, 14])]
+    assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
 def test_hash_of_ids_is_little_endian(spark):
     assert spark.sql("select crc32(X'01000000')").head()[0] == zlib.crc32(np.array([1], "<u4").tobytes())

@@ -185,13 +185,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other rows of ``vectors`` found for each row of ``queries``.
 
     Ties go to the smaller id. Of equal vectors, the k + 1 smallest ids can be results.
+    Repeated rows count once, and so do queries that repeat an id.
     """
-    ranked = usable(vectors).withColumn("place", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("place") <= k + 1)
+    ranked = usable(vectors).dropDuplicates(["vec_id", "embedding"]).withColumn("place", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("place") <= k + 1)
     members = stored(ranked.withColumn("node", F.xxhash64("embedding")), "vector-nodes")
     nodes = members.where("place = 1")
     shards = nodes.count() // SHARD_ROWS + 1
     index = stored(build_index(nodes, shards), "vector-index")
-    found = search_index(index, shards, usable(queries), k + 1)
+    found = search_index(index, shards, usable(queries).dropDuplicates(["vec_id"]), k + 1)
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "node"))).where(F.col("place") <= k + 1)
     other = best.select("query_id", "node", "score").join(members.select("node", "vec_id"), "node").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
