@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 SPLIT_RUN = r"[\t-\r\x{85}\p{Z}] ([\t-\r\x{85}\p{Z}]|$)"
 
 # Texts are encoded together up to this many bytes.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 # Bytes of pieces and their ids that a Python worker remembers; beyond them it starts afresh.
-REMEMBERED_BYTES = 64_000_000
+REMEMBERED_BYTES = 32_000_000
 
 
 def packed_rows(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -144,6 +144,7 @@ class FileEncoder:
             whole = whole.to_numpy(zero_copy_only=False)
             place = np.where(whole, np.cumsum(whole) - 1, len(apart) + np.cumsum(~whole) - 1)
             out.append(pa.concat_arrays(found).take(pa.array(place)) if len(apart) else found[-1])
+        pa.default_memory_pool().release_unused()  # idle workers then hold little
         return pa.concat_arrays(out) if out else pa.array([], pa.large_binary())
 
     def ids(self, text: str | None) -> np.ndarray:
