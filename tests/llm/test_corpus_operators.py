@@ -227,27 +227,59 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, chunk):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out) and len(out) == len(rows) + 1
 
 
-def test_language_model_is_normalised(spark):
-    rows = list(enumerate(texts(60)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model = ngram_lm.train(docs)
-    table = {r.key: r for r in model.words.collect()}
-    assert sum(10**r.log_p for r in table.values()) + 10**model.log_unknown == pytest.approx(1)
-    gains = {r.key: r.gain for r in model.pairs.collect()}
-    keys = np.array(list(table), np.int64)
-    for left in keys[:50]:
-        pairs = ngram_lm.pair_keys(np.full(len(keys), left).view(np.uint64), keys.view(np.uint64)).view(np.int64)
-        total = sum(10 ** (table[left].log_backoff + table[k].log_p + gains.get(p, 0.0)) for k, p in zip(keys.tolist(), pairs.tolist()))
-        assert total + 10 ** (table[left].log_backoff + model.log_unknown) == pytest.approx(1)
-
-
-def test_language_model_keeps_bigrams_seen_once(spark):
-    rows = [(0, "one two three"), (1, "two one"), (2, "one two"), (3, None)]
-    model = ngram_lm.train(spark.createDataFrame(rows, "doc_id long, text string"))
-    counts = collections.Counter(pair for _, t in rows for pair in zip(["<", *words_of(t)], [*words_of(t), ">"]))
-    assert sorted(r.n for r in model.pairs.collect()) == sorted(counts.values())
-    scores = {r.doc_id: r.score for r in ngram_lm.score(spark.createDataFrame([(0, "two three"), (1, "three two")], "doc_id long, text string"), model).collect()}
-    assert scores[0] > scores[1]  # the same words, but only the first order occurs in training
+def plain_katz(training, rows):
+    """Scores of texts, counted and evaluated word by word."""
+    tokens = [[*words_of(t), ">"] for t in training]
+    words = collections.Counter(w for ts in tokens for w in ts)
+    pairs = collections.Counter(p for ts in tokens for p in zip(["<", *ts], ts))
+    factor = lambda counts: collections.defaultdict(lambda: 1.0, ngram_lm.discounts(collections.Counter(counts.values())))
+    of_words, of_pairs = factor(words), factor(pairs)
+    mass, tokens_seen = sum(n * of_words[n] for n in words.values()), sum(words.values())
+    whole = max(tokens_seen, mass + 0.5)
+    unigram = lambda w: words[w] * of_words[words[w]] / whole if w in words else (whole - mass) / whole
+    after = collections.defaultdict(list)
+    for h, w in pairs:
+        after[h].append(w)
+
+    def probability(h, w):
+        if h not in after:
+            return unigram(w)
+        less = sum(pairs[h, x] * of_pairs[pairs[h, x]] for x in after[h])
+        total = max(len(training) if h == "<" else words[h], less + 0.5)
+        if (h, w) in pairs:
+            return pairs[h, w] * of_pairs[pairs[h, w]] / total
+        return unigram(w) * (1 - less / total) / (1 - sum(map(unigram, after[h])))
+
+    for h in list(after)[:20]:
+        assert sum(probability(h, w) for w in [*words, "never seen"]) == pytest.approx(1)
+    return [sum(np.log10(probability(h, w)) for h, w in zip(["<", *ts], ts)) for ts in ([*words_of(t), ">"] for t in rows)]
+
+
+@pytest.mark.parametrize("bucket_tokens", [2_000_000, 300])
+def test_language_model_matches_plain_katz(spark, monkeypatch, bucket_tokens):
+    monkeypatch.setattr(ngram_lm, "BUCKET_TOKENS", bucket_tokens)
+    training = [*texts(60), *["the same opening"] * 40]
+    rows = [*training, *training, "unknown words w1 w2", "w1 w1 w1", None, "x" * 100_000]  # more than in training: finer buckets
+    docs = lambda ts: spark.createDataFrame(list(enumerate(ts)), "doc_id long, text string").withColumn("bucket", F.lit("clash"))
+    model = ngram_lm.train(docs(training))
+    out = sorted(ngram_lm.score(docs(rows), model).collect())
+    assert [r.score for r in out] == pytest.approx(plain_katz(training, rows))
+    counts = collections.Counter(w for t in training for w in [*words_of(t), ">"])
+    assert (model.tokens, model.types) == (sum(counts.values()), len(counts))
+    for r, text in zip(out, rows, strict=True):
+        words = [*words_of(text), ">"]
+        assert (r.n_tokens, r.n_known) == (len(words), sum(w in counts for w in words))
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (model.tokens + model.types + 1)) for w in words))
+
+
+def test_language_model_of_few_or_no_texts(spark):
+    docs = lambda *ts: spark.createDataFrame(list(enumerate(ts)), "doc_id long, text string")
+    scores = lambda model, *ts: [r.score for r in sorted(ngram_lm.score(docs(*ts), model).collect())]
+    model = ngram_lm.train(docs("one two three", "two one", "one two", None))
+    known, reversed_ = scores(model, "two three", "three two")
+    assert known > reversed_  # the same words, but only the first order occurs in training, a single time
+    assert scores(model) == []
+    assert scores(ngram_lm.train(docs()), "any", None) == [0.0, 0.0]
 
 
 def test_archives_reject_records_quoted_in_pages(spark):

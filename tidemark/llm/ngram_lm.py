@@ -1,4 +1,4 @@
-"""A word bigram model with Katz backoff, trained and evaluated as joins on n-gram hashes.
+"""A word bigram model with Katz backoff, trained and evaluated on tables of n-gram hashes.
 
 Tokens are the words of a text, A-Z in lower case, and one end. Every bigram counts,
 also one seen a single time; small counts are discounted by Good-Turing. The mass that
@@ -6,48 +6,64 @@ discounting frees in a history goes to the unigram distribution, scaled by the
 history's backoff weight so that its probabilities sum to exactly one over all known
 words, the end and "any unknown word".
 
-The model is two tables: ``words`` with each word's count, log probability and log
-backoff weight, and ``pairs`` with the log gain of each seen bigram over backing off.
-The log probability of a text is then a sum over its words and its seen pairs.
+The model is a table of buckets, dealt by the hash of the n-gram, so that bigrams of a
+frequent history spread over all of them. A bucket holds sorted arrays: of words, with
+count, total as a history and log backoff weight, or of bigrams, with count.
 
-Counting and lookups send sorted arrays of hashes, not rows, from each block of texts to
-buckets of the tables. N-grams that make up more than 1 / ``FREQUENT`` of all tokens are
-looked up in place, from a table that can't outgrow that bound, so no bucket gets most
-of the lookups. Null and empty texts consist of the end alone.
+Texts are worked on in blocks. A block asks each bucket once for all n-grams that it
+holds of it; the answers come back in the order of the hashes and meet the block's texts
+again. Each token is then evaluated recursively: by its bigram if that was seen, else by
+its word times the backoff weight of the word before it.
+
+Null and empty texts consist of the end alone. Repeated rows count, and are scored, each
+time. Columns other than ``doc_id`` and ``text`` are ignored. Without training texts, all
+words are unknown and have the probability one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import discard, stored
+from tidemark.llm.storage import stored
 from tidemark.llm.words import blocks, mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
 # Counts above this are not discounted.
 MAX_DISCOUNTED = 5
-FREQUENT = 20_000
 # N-grams sent to one bucket, on average.
 BUCKET_TOKENS = 2_000_000
+# Columns of a bucket of words (hash, count, total as a history, log backoff weight) and of one of bigrams.
+COLUMNS = ("<u8", "<u8", "<f8", "<f8"), ("<u8", "<u8")
+MESSAGE = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("data", pa.binary())])
+MESSAGE_DDL = "bucket long, block long, data binary"
 
 
 class Model(NamedTuple):
-    """The tables ``words`` (key, n, log_p, log_backoff) and ``pairs`` (key, gain), and what holds for all words."""
+    """The table of buckets (bucket, data) and what holds for all words.
+
+    Buckets from 0 hold words and those from ``1 << bits`` bigrams, by the first ``bits`` bits of their hashes.
+    """
 
-    words: DataFrame
-    pairs: DataFrame
+    table: DataFrame | None
+    bits: int
     tokens: int
     types: int
-    log_unknown: float
-    log_start: float
+    whole: float
+    unknown: float
+    of_words: np.ndarray
+    of_pairs: np.ndarray
+
+    def word_probability(self, n: np.ndarray) -> np.ndarray:
+        """Unigram probabilities of words with these counts; 0 stands for any unknown word."""
+        return np.where(n > 0, discounted(n, self.of_words) / self.whole, self.unknown)
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -66,10 +82,8 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _squeeze(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns, byte plane by byte plane; the first one is ascending and kept as differences."""
-    first = np.diff(columns[0], prepend=columns[0].dtype.type(0))
-    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in (first, *columns[1:])]
-    return zstandard.compress(b"".join(planes), 1)
+    """Compress equally long columns, byte plane by byte plane."""
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), 1)
 
 
 def _expand(data: bytes, *kinds: str) -> list[np.ndarray]:
@@ -78,13 +92,25 @@ def _expand(data: bytes, *kinds: str) -> list[np.ndarray]:
     for kind in map(np.dtype, kinds):
         out.append(np.ascontiguousarray(raw[at : at + n * kind.itemsize].reshape(kind.itemsize, n).T).view(kind).ravel())
         at += n * kind.itemsize
-    return [np.cumsum(out[0], dtype=out[0].dtype), *out[1:]]
+    return out
+
+
+def _squeeze_keyed(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress columns of which the first is ascending and takes less space as differences."""
+    return _squeeze(np.diff(keys, prepend=np.uint64(0)), *columns)
+
 
+def _expand_keyed(data: bytes, *kinds: str) -> list[np.ndarray]:
+    steps, *columns = _expand(data, *kinds)
+    return [np.cumsum(steps, dtype=np.uint64), *columns]
 
-def _by_bucket(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """Slices of ascending keys by their first ``bits`` bits, which name the bucket."""
+
+def _messages(kind: int, bits: int, block: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys and their columns, cut by the first ``bits`` bits of the keys, which name the bucket."""
     found, first = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-    return ((int(b), slice(*cut)) for b, cut in zip(found, zip(first, [*first[1:], len(keys)])))
+    cuts = [slice(*cut) for cut in zip(first, [*first[1:], len(keys)])]
+    data = pa.array([_squeeze_keyed(keys[c], *(x[c] for x in columns)) for c in cuts], pa.binary())
+    return pa.record_batch([pa.array(found.astype(np.int64) + (kind << bits)), pa.array(np.full(len(cuts), block)), data], schema=MESSAGE)
 
 
 def _bucket_bits(docs: DataFrame) -> int:
@@ -94,33 +120,30 @@ def _bucket_bits(docs: DataFrame) -> int:
 
 
 def _counted(docs: DataFrame, bits: int) -> DataFrame:
-    """Counts of words, in rows (null, word, n), and of bigrams, in rows (history, word, n)."""
+    """Buckets of all words, the start included, and bigrams, with sums over each: tokens, n-grams, and n-grams by count."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             _, before, tokens = _ngrams(batch["text"])
-            rows = []
-            words, n = np.unique(tokens, return_counts=True)
-            rows += [(b, _squeeze(words[s], n[s].astype("<u4"))) for b, s in _by_bucket(words, bits)]
-            _, first, n = np.unique(pair_keys(before, tokens), return_index=True, return_counts=True)
-            order = np.lexsort((tokens[first], before[first]))
-            before, tokens, n = before[first][order], tokens[first][order], n[order]
-            rows += [((1 << bits) + b, _squeeze(before[s], tokens[s], n[s].astype("<u4"))) for b, s in _by_bucket(before, bits)]
-            yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "counts"])
+            for kind, grams in enumerate((np.concatenate([tokens, np.full(len(batch), START)]), pair_keys(before, tokens))):
+                keys, n = np.unique(grams, return_counts=True)
+                yield _messages(kind, bits, 0, keys, n.astype("<u8"))
+
+    schema = pa.schema([("bucket", pa.int64()), ("data", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64()), ("by_count", pa.list_(pa.int64()))])
 
     def total(table: pa.Table) -> pa.Table:
-        pairs = table["bucket"][0].as_py() >= 1 << bits
-        kinds = ("<u8", "<u8", "<u4") if pairs else ("<u8", "<u4")
-        *words, n = (np.concatenate(c) for c in zip(*(_expand(x.as_py(), *kinds) for x in table["counts"])))
-        _, first, place = np.unique(pair_keys(*words) if pairs else words[0], return_index=True, return_inverse=True)
-        n, words = np.bincount(place, n).astype(np.int64), [w[first].view(np.int64) for w in words]
-        if not pairs:
-            return pa.table({"history": pa.nulls(len(n), pa.int64()), "word": words[0], "n": n})
-        order = np.argsort(words[0])  # equal histories side by side take less space
-        return pa.table({"history": words[0][order], "word": words[1][order], "n": n[order]})
+        bucket = table["bucket"][0].as_py()
+        keys, n = (np.concatenate(c) for c in zip(*(_expand_keyed(x.as_py(), "<u8", "<u8") for x in table["data"])))
+        keys, place = np.unique(keys, return_inverse=True)
+        n = np.bincount(place, n).astype("<u8")
+        words = bucket < 1 << bits
+        own = n[keys != START] if words else n
+        by_count = np.bincount(own[own <= MAX_DISCOUNTED + 1].astype(np.int64), minlength=MAX_DISCOUNTED + 2)
+        data = _squeeze_keyed(keys, n, *(np.zeros(len(n)),) * (2 if words else 0))
+        return pa.Table.from_pylist([dict(bucket=bucket, data=data, tokens=int(own.sum()), types=len(own), by_count=by_count.tolist())], schema)
 
-    parts = docs.select("text").mapInArrow(partial, "bucket int, counts binary").groupBy("bucket")
-    return stored(parts.applyInArrow(total, "history long, word long, n long"), "ngram-counts")
+    parts = docs.select("text").mapInArrow(partial, MESSAGE_DDL).groupBy("bucket")
+    return stored(parts.applyInArrow(total, "bucket long, data binary, tokens long, types long, by_count array<long>"), "ngram-counts")
 
 
 def discounts(types: dict[int, int]) -> dict[int, float]:
@@ -137,58 +160,118 @@ def discounts(types: dict[int, int]) -> dict[int, float]:
     return out
 
 
-def train(docs: DataFrame) -> Model:
-    """Train on all texts of ``docs``."""
-    spark = docs.sparkSession
-    counts = _counted(docs, _bucket_bits(docs))
-    words, pairs = counts.where("history is null").select("word", "n"), counts.where("history is not null")
-    discounted = lambda n, factors: n * F.coalesce(F.create_map(*(F.lit(x) for kv in factors.items() for x in kv))[n.cast("int")], F.lit(1.0))
-    types = lambda rows: {r[0]: r[1] for r in rows.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()}
-
-    of_words, of_pairs = discounts(types(words)), discounts(types(pairs))
-    tokens, known, mass = words.agg(F.sum("n"), F.count("*"), F.sum(discounted(F.col("n"), of_words))).head()
-    tokens, known = tokens or 0, known or 0
-    whole = max(tokens, (mass or 0) + 0.5)  # leaves something for unknown words even if no word occurs once
-    unknown = (whole - mass) / whole if tokens else 1.0
-    p = words.select("word", "n", (discounted(F.col("n"), of_words) / whole).alias("p"))
-
-    starts = spark.createDataFrame([(int(START), docs.count())], "history long, of long")  # every text has one
-    histories = p.select(F.col("word").alias("history"), F.col("n").alias("of")).union(starts)
-    seen = stored(pairs.join(p.select("word", "p"), "word").select("history", "word", "n", "p"), "seen-bigrams")
-    less = discounted(F.col("n"), of_pairs)
-    sums = seen.groupBy("history").agg(F.sum(less).alias("less"), F.sum("p").alias("p")).join(histories, "history")
-    # Half a count is left for unseen words even if no bigram of a history is discounted.
-    total = F.greatest(F.col("of"), F.col("less") + 0.5)
-    backoff = sums.select("history", total.alias("total"), (F.log10(1 - F.col("less") / total) - F.log10(1 - F.col("p"))).alias("log_backoff"))
-    backoff = stored(backoff, "backoff-weights")
-    weights = backoff.select(F.col("history").alias("word"), "log_backoff")
-    table = p.join(weights, "word", "left").select(F.col("word").alias("key"), "n", F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"))
-    table = stored(table, "words")
-    discard(counts)
-    gain = F.log10(less / F.col("total")) - F.log10("p") - F.col("log_backoff")
-    gains = seen.join(backoff, "history").select("history", "word", "n", gain.alias("gain"))
-    start = weights.where(F.col("word") == int(START)).head()
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pair_keys(*(batch[c].to_numpy().view(np.uint64) for c in ("history", "word")))
-            yield pa.record_batch([pa.array(keys.view(np.int64)), batch["n"], batch["gain"]], ["key", "n", "gain"])
+def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Counts after discounting; ``factors`` are those for 0, 1 and so on, the last for all higher counts."""
+    return n * factors[np.minimum(n, len(factors) - 1).astype(np.int64)]
+
+
+class Block(NamedTuple):
+    """A block of texts with what the model knows of each token: its text, history and word, and the values of these."""
+
+    ids: pa.Array
+    owners: np.ndarray
+    before: np.ndarray
+    word_n: np.ndarray
+    pair_n: np.ndarray
+    history_total: np.ndarray
+    log_backoff: np.ndarray
 
-    gains = stored(gains.mapInArrow(keyed, "key long, n long, gain double"), "pairs")
-    discard(seen, backoff)
-    return Model(table, gains, tokens, known, float(np.log10(unknown)), start[1] if start else 0.0)
 
+def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[pa.RecordBatch]], schema: pa.Schema, ddl: str) -> DataFrame:
+    """Look up the n-grams of all texts and apply ``use`` to each block of them."""
+    own_bits = model.bits
+    bits = max(own_bits, _bucket_bits(docs))
 
-def _frequent(table: DataFrame, value: Column, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, counts and values of the n-grams that make up more than 1 / FREQUENT of all tokens: at most FREQUENT rows."""
-    rows = sorted((np.uint64(r[0] % (1 << 64)), r[1], r[2]) for r in table.where(F.col("n") * FREQUENT > tokens).select("key", "n", value).collect())
-    return np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], float)
+    def finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, data in zip(batch["bucket"].to_pylist(), batch["data"].to_pylist()):
+                kind = bucket >> own_bits
+                yield _messages(kind, bits, 0, *_expand_keyed(data, *COLUMNS[kind])).select(["bucket", "data"])
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in blocks(batches, "text"):
+            block += 1
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            # Texts pass by the table in a group of their own.
+            yield pa.record_batch([pa.array([-block]), pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], schema=MESSAGE)
+            _, before, tokens = _ngrams(batch["text"])
+            yield _messages(0, bits, block, np.unique(np.append(tokens, START)))
+            yield _messages(1, bits, block, np.unique(pair_keys(before, tokens)))
 
+    def answered(table: pa.Table, rows: pa.Table) -> pa.Table:
+        """The values of all n-grams asked for, zeros for unknown ones, in the order of their keys."""
+        if not len(rows) or rows["bucket"][0].as_py() < 0:
+            return rows
+        kinds = COLUMNS[rows["bucket"][0].as_py() >> bits]
+        keys, *values = _expand_keyed(table["data"][0].as_py(), *kinds) if len(table) else [np.zeros(0, k) for k in kinds]
+        values, out = [np.append(v, v.dtype.type(0)) for v in values], []
+        for data in rows["data"]:
+            (wanted,) = _expand_keyed(data.as_py(), "<u8")
+            place = np.searchsorted(keys, wanted)
+            place[np.append(keys, np.uint64(0))[place] != wanted] = len(keys)
+            out.append(_squeeze(*(v[place] for v in values)))
+        return pa.Table.from_arrays([rows["bucket"], rows["block"], pa.array(out, pa.binary())], schema=MESSAGE)
+
+    def used(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bucket")
+        texts, *answers = rows["data"]
+        parts = [], []
+        for bucket, data in zip(rows["bucket"].to_pylist()[1:], answers):
+            parts[bucket >> bits].append(_expand(data.as_py(), *COLUMNS[bucket >> bits][1:]))
+        (n, total, log_backoff), (pair_n,) = ([np.concatenate(c) for c in zip(*p)] for p in parts)
+        batch = pa.ipc.open_stream(texts.as_py()).read_next_batch()
+        owners, before, tokens = _ngrams(batch["text"])
+        words, pairs = np.unique(np.append(tokens, START)), pair_keys(before, tokens)
+        history = np.searchsorted(words, before)
+        pair_n = pair_n[np.unique(pairs, return_inverse=True)[1]]
+        block = Block(batch["doc_id"], owners, before, n[np.searchsorted(words, tokens)], pair_n, total[history], log_backoff[history])
+        return pa.Table.from_batches(use(block), schema)
+
+    table = model.table if bits == own_bits else model.table.mapInArrow(finer, "bucket long, data binary")
+    requests = docs.select("doc_id", "text").mapInArrow(asked, MESSAGE_DDL)
+    answers = table.groupBy("bucket").cogroup(requests.groupBy("bucket")).applyInArrow(answered, MESSAGE_DDL)
+    return answers.groupBy("block").applyInArrow(used, ddl)
 
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in ascending ``keys``, and whether they are there."""
-    place = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+def train(docs: DataFrame) -> Model:
+    """Train on all texts of ``docs`` (doc_id, text)."""
+    bits = _bucket_bits(docs)
+    counts = _counted(docs, bits)
+    by_count = [F.sum(F.col("by_count")[r]) for r in range(1, MAX_DISCOUNTED + 2)]
+    sums = {r[0]: r[1:] for r in counts.groupBy(F.col("bucket") >= 1 << bits).agg(F.sum("tokens"), F.sum("types"), *by_count).collect()}
+    (tokens, types, *of_words), (_, _, *of_pairs) = (sums.get(pairs, (0,) * (MAX_DISCOUNTED + 3)) for pairs in (False, True))
+    factors = [np.array([0.0, *discounts(dict(enumerate(x, 1))).values(), 1.0]) for x in (of_words, of_pairs)]
+    mass = tokens - sum(n * r * (1 - factors[0][r]) for r, n in enumerate(of_words[:MAX_DISCOUNTED], 1))
+    whole = max(tokens, mass + 0.5)  # leaves something for unknown words even if no word occurs once
+    rates = Model(None, bits, tokens, types, whole, (whole - mass) / whole, *factors)  # without a table, it can be sent to tasks
+    model = rates._replace(table=counts.select("bucket", "data"))
+
+    def seen(block: Block) -> Iterator[pa.RecordBatch]:
+        """What the bigrams of each history take of its mass and of the unigrams'; each occurrence adds its share."""
+        histories, place = np.unique(block.before, return_inverse=True)
+        less = np.bincount(place, discounted(block.pair_n, rates.of_pairs) / block.pair_n)
+        yield _messages(0, bits, 0, histories, less, np.bincount(place, rates.word_probability(block.word_n) / block.pair_n))
+
+    def weighted(table: pa.Table, sums: pa.Table) -> pa.Table:
+        keys, n, *_ = _expand_keyed(table["data"][0].as_py(), *COLUMNS[0])
+        less, p = np.zeros((2, len(keys)))
+        for data in sums["data"]:
+            histories, *more = _expand_keyed(data.as_py(), "<u8", "<f8", "<f8")
+            place = np.searchsorted(keys, histories)
+            less[place] += more[0]
+            p[place] += more[1]
+        # Half a count is left for unseen words even if no bigram of a history is discounted.
+        total = np.maximum(n, less + 0.5)
+        log_backoff = np.where(less > 0, np.log10(1 - less / total) - np.log10(1 - p), 0.0)
+        return table.select(["bucket"]).append_column("data", pa.array([_squeeze_keyed(keys, n, total, log_backoff)], pa.binary()))
+
+    shares = _over_blocks(docs, model, seen, MESSAGE, MESSAGE_DDL)
+    words = model.table.where(F.col("bucket") < 1 << bits).groupBy("bucket").cogroup(shares.groupBy("bucket"))
+    words = stored(words.applyInArrow(weighted, "bucket long, data binary"), "words")
+    return model._replace(table=words.union(model.table.where(F.col("bucket") >= 1 << bits)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -196,68 +279,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``base_score`` is the add-one unigram log probability, ``score`` that of the model.
     """
-    bits = _bucket_bits(docs)
-    value = F.col("log_p") + F.col("log_backoff")
-    frequent = _frequent(model.words, value, model.tokens), _frequent(model.pairs, F.col("gain"), model.tokens)
-    whole, log_start, log_unknown = model.tokens + model.types + 1, model.log_start, model.log_unknown
-    result = pa.schema([(c, pa.int64()) for c in ("block", "text", "doc_id", "n_tokens", "n_known")] + [(c, pa.float64()) for c in ("base_score", "score")])
-    schema = pa.schema([("bucket", pa.int32()), ("asked", pa.binary()), *result])
-
-    def sums(pairs: bool, n: np.ndarray, values: np.ndarray, owners: np.ndarray, size: int) -> list[np.ndarray]:
-        """Known words, add-one scores and model scores of texts from the counts and values of their n-grams."""
-        model_sums = np.bincount(owners, values, size)
-        if pairs:
-            return [np.zeros(size, np.int64), np.zeros(size), model_sums]
-        return [np.bincount(owners, n > 0, size).astype(np.int64), np.bincount(owners, np.log10((n + 1) / whole), size), model_sums]
-
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block: its texts with what is known in place, and the other n-grams by bucket."""
-        number = TaskContext.get().partitionId() << 32
-        for batch in blocks(batches, "text"):
-            owners, before, tokens = _ngrams(batch["text"])
-            size, rows = len(batch), []
-            own = [np.zeros(size, np.int64), np.zeros(size), np.full(size, log_start)]
-            for pairs, keys in enumerate((tokens, pair_keys(before, tokens))):
-                common, n, values = frequent[pairs]
-                place, here = _found(common, keys)
-                if here.any():
-                    own = [a + b for a, b in zip(own, sums(bool(pairs), n[place[here]], values[place[here]], owners[here], size))]
-                keys, others = keys[~here], owners[~here].astype("<u4")
-                order = np.argsort(keys)
-                keys, others = keys[order], others[order]
-                rows += [((pairs << bits) + b, _squeeze(keys[s], others[s]), None) for b, s in _by_bucket(keys, bits)]
-            texts = [np.full(size, (2 << bits) + number % (1 << bits), np.int32), pa.nulls(size, pa.binary()), np.full(size, number), np.arange(size), batch["doc_id"], np.bincount(owners, minlength=size), *own]
-            yield pa.record_batch([pa.array(x) if isinstance(x, np.ndarray) else x for x in texts], schema=schema)
-            asked_rows = [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()), pa.array(np.full(len(rows), number))]
-            yield pa.record_batch([*asked_rows, *(pa.nulls(len(rows), f.type) for f in list(schema)[3:])], schema=schema)
-            number += 1
-
-    def answered(table: pa.Table, rows: pa.Table) -> pa.Table:
-        """Sums over the n-grams of one bucket, for each text that has some; rows of texts pass through."""
-        if not len(rows) or rows["bucket"][0].as_py() >= 2 << bits:
-            return rows.select(result.names)
-        pairs = rows["bucket"][0].as_py() >= 1 << bits
-        keys, n, values = (table[c].to_numpy() for c in ("key", "n", "value"))
-        order = np.argsort(keys.view(np.uint64))
-        keys, n, values = keys.view(np.uint64)[order], np.append(n[order], 0), np.append(values[order], 0.0 if pairs else log_unknown)
-        out = []
-        for block, data in zip(rows["block"], rows["asked"], strict=True):
-            wanted, owners = _expand(data.as_py(), "<u8", "<u4")
-            place, here = _found(keys, wanted)
-            if pairs:
-                place, owners = place[here], owners[here]
-            else:
-                place = np.where(here, place, len(keys))  # the last entry stands for unknown words
-            texts, owners = np.unique(owners, return_inverse=True)
-            found = sums(pairs, n[place], values[place], owners, len(texts))
-            columns = [pa.array(np.full(len(texts), block.as_py())), pa.array(texts.astype(np.int64)), *(pa.nulls(len(texts), pa.int64()),) * 2, *map(pa.array, found)]
-            out.append(pa.record_batch(columns, schema=result))
-        return pa.Table.from_batches(out, result)
-
-    ddl = lambda s: ", ".join(f"{f.name} {dict(int32='int', int64='long', double='double', binary='binary')[str(f.type)]}" for f in s)
-    bucket = lambda kind: (F.shiftrightunsigned("key", 64 - bits) + (kind << bits)).cast("int").alias("bucket")
-    table = model.words.select(bucket(0), "key", "n", value.alias("value")).union(model.pairs.select(bucket(1), "key", "n", "gain"))
-    requests = docs.select("doc_id", "text").mapInArrow(asked, ddl(schema))
-    answers = table.groupBy("bucket").cogroup(requests.groupBy("bucket")).applyInArrow(answered, ddl(result))
-    total = [F.sum(c).alias(c) for c in ("n_known", "base_score", "score")]
-    return answers.groupBy("block", "text").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *total).drop("block", "text")
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_tokens", "n_known")] + [(c, pa.float64()) for c in ("base_score", "score")])
+    whole = model.tokens + model.types + 1
+    rates = model._replace(table=None)
+
+    def evaluated(block: Block) -> Iterator[pa.RecordBatch]:
+        log_p = np.log10(rates.word_probability(block.word_n)) + block.log_backoff
+        seen = block.pair_n > 0
+        log_p[seen] = np.log10(discounted(block.pair_n[seen], rates.of_pairs) / block.history_total[seen])
+        known = np.bincount(block.owners, block.word_n > 0).astype(np.int64)
+        base = np.bincount(block.owners, np.log10((block.word_n + 1.0) / whole))
+        yield pa.record_batch([block.ids.cast(pa.int64()), pa.array(np.bincount(block.owners)), pa.array(known), pa.array(base), pa.array(np.bincount(block.owners, log_p))], schema=schema)
+
+    return _over_blocks(docs, model, evaluated, schema, "doc_id long, n_tokens long, n_known long, base_score double, score double")
