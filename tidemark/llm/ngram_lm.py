@@ -22,6 +22,7 @@ words are unknown and have the probability one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import free_shuffles, stored
 from tidemark.llm.words import blocks, mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
@@ -181,6 +182,7 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
     """Look up the n-grams of all texts and apply ``use`` to each block of them."""
     own_bits = model.bits
     bits = max(own_bits, _bucket_bits(docs))
+    free_shuffles(docs.sparkSession)  # those of the steps before, which are stored by now
 
     def finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,13 +194,12 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
         block = TaskContext.get().partitionId() << 32
         for batch in blocks(batches, "text"):
             block += 1
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(batch)
-            # Texts pass by the table in a group of their own.
-            yield pa.record_batch([pa.array([-block]), pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], schema=MESSAGE)
-            _, before, tokens = _ngrams(batch["text"])
-            yield _messages(0, bits, block, np.unique(np.append(tokens, START)))
+            owners, before, tokens = _ngrams(batch["text"])
+            words, place = np.unique(np.append(tokens, START), return_inverse=True)
+            texts = pickle.dumps((batch["doc_id"].to_pylist(), np.bincount(owners), _squeeze_keyed(words), _squeeze(place.astype("<u4"))))
+            # The texts, as places in the list of their words, pass by the table in a group of their own.
+            yield pa.record_batch([pa.array([-block]), pa.array([block]), pa.array([texts])], schema=MESSAGE)
+            yield _messages(0, bits, block, words)
             yield _messages(1, bits, block, np.unique(pair_keys(before, tokens)))
 
     def answered(table: pa.Table, rows: pa.Table) -> pa.Table:
@@ -222,12 +223,13 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
         for bucket, data in zip(rows["bucket"].to_pylist()[1:], answers):
             parts[bucket >> bits].append(_expand(data.as_py(), *COLUMNS[bucket >> bits][1:]))
         (n, total, log_backoff), (pair_n,) = ([np.concatenate(c) for c in zip(*p)] for p in parts)
-        batch = pa.ipc.open_stream(texts.as_py()).read_next_batch()
-        owners, before, tokens = _ngrams(batch["text"])
-        words, pairs = np.unique(np.append(tokens, START)), pair_keys(before, tokens)
-        history = np.searchsorted(words, before)
-        pair_n = pair_n[np.unique(pairs, return_inverse=True)[1]]
-        block = Block(batch["doc_id"], owners, before, n[np.searchsorted(words, tokens)], pair_n, total[history], log_backoff[history])
+        ids, lengths, words, place = pickle.loads(texts.as_py())
+        (words,), (place,) = _expand_keyed(words, "<u8"), _expand(place, "<u4")
+        place, start = place[:-1], place[-1]
+        history = np.roll(place, 1)
+        history[np.cumsum(lengths) - lengths] = start
+        pair_n = pair_n[np.unique(pair_keys(words[history], words[place]), return_inverse=True)[1]]
+        block = Block(pa.array(ids, pa.int64()), np.repeat(np.arange(len(ids)), lengths), words[history], n[place], pair_n, total[history], log_backoff[history])
         return pa.Table.from_batches(use(block), schema)
 
     table = model.table if bits == own_bits else model.table.mapInArrow(finer, "bucket long, data binary")
@@ -289,6 +291,6 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         log_p[seen] = np.log10(discounted(block.pair_n[seen], rates.of_pairs) / block.history_total[seen])
         known = np.bincount(block.owners, block.word_n > 0).astype(np.int64)
         base = np.bincount(block.owners, np.log10((block.word_n + 1.0) / whole))
-        yield pa.record_batch([block.ids.cast(pa.int64()), pa.array(np.bincount(block.owners)), pa.array(known), pa.array(base), pa.array(np.bincount(block.owners, log_p))], schema=schema)
+        yield pa.record_batch([block.ids, pa.array(np.bincount(block.owners)), pa.array(known), pa.array(base), pa.array(np.bincount(block.owners, log_p))], schema=schema)
 
     return _over_blocks(docs, model, evaluated, schema, "doc_id long, n_tokens long, n_known long, base_score double, score double")
