@@ -68,8 +68,12 @@ class Model(NamedTuple):
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each bigram of word hashes."""
-    return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
+    """One key for each bigram of word hashes.
+
+    Keys have 56 bits, and a last byte of zeros that takes no space once compressed. Even
+    beside 10^13 seen bigrams, only one unseen bigram in 7,000 is taken for a seen one.
+    """
+    return mix(left * np.uint64(0x9E3779B97F4A7C15) + right) & ~np.uint64(0xFF)
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,9 +199,12 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
         for batch in blocks(batches, "text"):
             block += 1
             owners, before, tokens = _ngrams(batch["text"])
-            words, place = np.unique(np.append(tokens, START), return_inverse=True)
-            texts = pickle.dumps((batch["doc_id"].to_pylist(), np.bincount(owners), _squeeze_keyed(words), _squeeze(place.astype("<u4"))))
-            # The texts, as places in the list of their words, pass by the table in a group of their own.
+            words, place, n = np.unique(np.append(tokens, START), return_inverse=True, return_counts=True)
+            order = np.argsort(-n).astype("<u4")  # small numbers for frequent words take less space
+            ranks = np.empty_like(order)
+            ranks[order] = np.arange(len(order))
+            texts = pickle.dumps((batch["doc_id"].to_pylist(), np.bincount(owners), _squeeze_keyed(words), _squeeze(order), _squeeze(ranks[place])))
+            # The texts, as ranks in the list of their words, pass by the table in a group of their own.
             yield pa.record_batch([pa.array([-block]), pa.array([block]), pa.array([texts])], schema=MESSAGE)
             yield _messages(0, bits, block, words)
             yield _messages(1, bits, block, np.unique(pair_keys(before, tokens)))
@@ -223,9 +230,9 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
         for bucket, data in zip(rows["bucket"].to_pylist()[1:], answers):
             parts[bucket >> bits].append(_expand(data.as_py(), *COLUMNS[bucket >> bits][1:]))
         (n, total, log_backoff), (pair_n,) = ([np.concatenate(c) for c in zip(*p)] for p in parts)
-        ids, lengths, words, place = pickle.loads(texts.as_py())
-        (words,), (place,) = _expand_keyed(words, "<u8"), _expand(place, "<u4")
-        place, start = place[:-1], place[-1]
+        ids, lengths, words, order, ranks = pickle.loads(texts.as_py())
+        (words,), (order,), (ranks,) = _expand_keyed(words, "<u8"), _expand(order, "<u4"), _expand(ranks, "<u4")
+        place, start = order[ranks[:-1]], order[ranks[-1]]
         history = np.roll(place, 1)
         history[np.cumsum(lengths) - lengths] = start
         pair_n = pair_n[np.unique(pair_keys(words[history], words[place]), return_inverse=True)[1]]
