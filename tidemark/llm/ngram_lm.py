@@ -203,24 +203,26 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
             order = np.argsort(-n).astype("<u4")  # small numbers for frequent words take less space
             ranks = np.empty_like(order)
             ranks[order] = np.arange(len(order))
-            texts = pickle.dumps((batch["doc_id"].to_pylist(), np.bincount(owners), _squeeze_keyed(words), _squeeze(order), _squeeze(ranks[place])))
+            texts = pickle.dumps((batch["doc_id"].to_pylist(), np.bincount(owners), _squeeze(order), _squeeze(ranks[place])))
             # The texts, as ranks in the list of their words, pass by the table in a group of their own.
             yield pa.record_batch([pa.array([-block]), pa.array([block]), pa.array([texts])], schema=MESSAGE)
             yield _messages(0, bits, block, words)
             yield _messages(1, bits, block, np.unique(pair_keys(before, tokens)))
 
     def answered(table: pa.Table, rows: pa.Table) -> pa.Table:
-        """The values of all n-grams asked for, zeros for unknown ones, in the order of their keys."""
+        """The values of all n-grams asked for, zeros for unknown ones, in the order of their keys; words keep their keys."""
         if not len(rows) or rows["bucket"][0].as_py() < 0:
             return rows
-        kinds = COLUMNS[rows["bucket"][0].as_py() >> bits]
+        pairs = rows["bucket"][0].as_py() >> bits
+        kinds = COLUMNS[pairs]
         keys, *values = _expand_keyed(table["data"][0].as_py(), *kinds) if len(table) else [np.zeros(0, k) for k in kinds]
         values, out = [np.append(v, v.dtype.type(0)) for v in values], []
         for data in rows["data"]:
             (wanted,) = _expand_keyed(data.as_py(), "<u8")
             place = np.searchsorted(keys, wanted)
             place[np.append(keys, np.uint64(0))[place] != wanted] = len(keys)
-            out.append(_squeeze(*(v[place] for v in values)))
+            found = [v[place] for v in values]
+            out.append(_squeeze(*found) if pairs else _squeeze_keyed(wanted, *found))
         return pa.Table.from_arrays([rows["bucket"], rows["block"], pa.array(out, pa.binary())], schema=MESSAGE)
 
     def used(rows: pa.Table) -> pa.Table:
@@ -228,10 +230,11 @@ def _over_blocks(docs: DataFrame, model: Model, use: Callable[[Block], Iterator[
         texts, *answers = rows["data"]
         parts = [], []
         for bucket, data in zip(rows["bucket"].to_pylist()[1:], answers):
-            parts[bucket >> bits].append(_expand(data.as_py(), *COLUMNS[bucket >> bits][1:]))
-        (n, total, log_backoff), (pair_n,) = ([np.concatenate(c) for c in zip(*p)] for p in parts)
-        ids, lengths, words, order, ranks = pickle.loads(texts.as_py())
-        (words,), (order,), (ranks,) = _expand_keyed(words, "<u8"), _expand(order, "<u4"), _expand(ranks, "<u4")
+            pairs = bucket >> bits
+            parts[pairs].append(_expand(data.as_py(), *COLUMNS[1][1:]) if pairs else _expand_keyed(data.as_py(), *COLUMNS[0]))
+        (words, n, total, log_backoff), (pair_n,) = ([np.concatenate(c) for c in zip(*p)] for p in parts)
+        ids, lengths, order, ranks = pickle.loads(texts.as_py())
+        (order,), (ranks,) = _expand(order, "<u4"), _expand(ranks, "<u4")
         place, start = order[ranks[:-1]], order[ranks[-1]]
         history = np.roll(place, 1)
         history[np.cumsum(lengths) - lengths] = start
