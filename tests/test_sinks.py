@@ -16,6 +16,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tidemark.operators.routing import even_partitions
 from tidemark.plans import records, routing, streams
 from tidemark.sinks import stores
 from tidemark.sinks.files import write_lines
@@ -125,6 +126,16 @@ def test_rebalanced_partitions_differ_by_at_most_one(spark, sf001):
     assert out.exceptAll(spark.read.parquet(f"{sf001}/page_views.parquet")).count() == 0
 
 
+def test_even_partitions_are_read_from_column_files(spark):
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, F.lit("a")).alias("user_id"))
+    out = even_partitions(rows, 7, ["seq"])
+    assert out.columns == ["seq", "user_id"] and out.exceptAll(rows).count() == 0
+    assert out.where(F.spark_partition_id() != F.col("seq") % 7).count() == 0
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    few = even_partitions(rows.limit(2), 5, ["seq"])
+    assert few.count() == 2 and few.rdd.getNumPartitions() == 5
+
+
 def test_custom_partition_places_rows(spark, sf001):
     out = routing.custom_partition_write(spark, sf001, 2)
     wrong = out.where(F.spark_partition_id() != F.col("part")).count()

@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused path below ``spark.checkpoint.dir``; nothing is created yet."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from tidemark.session import shared_folder
 
 
 def free_shuffles(spark: SparkSession) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import running
+from tidemark.operators.ordered import default_buckets
+from tidemark.session import checkpoint, shared_folder
 
 
 def route(df: DataFrame, routes: list[tuple[str, Column]], default: str, col: str = "route") -> DataFrame:
@@ -54,12 +57,27 @@ def even_partitions(df: DataFrame, n: int, order: list[str]) -> DataFrame:
 
     Round-robin repartitioning starts every input partition at its own
     offset, so totals can differ by up to the number of input partitions.
-    Here each row gets its global position in ``order`` (a running count
-    computed slice by slice) and lands in partition ``position mod n``.
+    Here each row gets its global position in ``order`` (its place in a sorted
+    slice, after the rows of all earlier slices) and lands in partition
+    ``position mod n``. Each partition is a folder of Parquet files below
+    ``spark.checkpoint.dir``: few tasks read much of the data each, and columns
+    take far fewer bytes than shuffled rows.
     """
-    ranked = running(df, [], order, {"_pos": ("sum", F.lit(1).cast("long"))})
-    placed = ranked.withColumn("_part", F.pmod(F.col("_pos") - 1, F.lit(n)).cast("int"))
-    return placed.repartitionById(n, F.col("_part")).drop("_pos", "_part", "_bucket")
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(default_buckets(df), *order).sortWithinPartitions(*order)
+    slices = checkpoint(ranged).withColumn("_slice", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    sizes = slices.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    earlier = F.coalesce(F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_slice", (earlier - F.col("_first")).alias("_start"))
+    placed = slices.join(F.broadcast(starts), "_slice").withColumn("_part", F.pmod(F.col("_start") + F.col("_place"), F.lit(n)).cast("int"))
+    path = shared_folder(spark, "even-partitions")
+    rows = placed.select(*df.columns, "_part")
+    rows.write.partitionBy("_part").option("compression", "zstd").parquet(path)
+    back = spark.read.schema(rows.schema).parquet(path)
+    # Spark merges a union of plans that it knows to be one partition each into a single partition.
+    # The second coalesce hides that from it, and the filter, which all rows pass, keeps the two apart.
+    single = [back.where(F.col("_part") == i).drop("_part").coalesce(1).where(F.spark_partition_id() >= 0).coalesce(2) for i in range(n)]
+    return reduce(DataFrame.union, single)
 
 
 def partition_by_expr(df: DataFrame, n: int, part: Column) -> DataFrame:
