@@ -319,5 +319,20 @@ def test_repeated_vectors_and_queries_count_once(spark):
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_queries_stream_past_shards_that_are_sent_once(spark):
+    points = np.random.default_rng(2).normal(size=(300, 4))
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + [(300, [1.0, 2.0])], "node long, embedding array<double>")
+    queries = nodes.withColumnRenamed("node", "vec_id")
+    found = vectors.search_index(vectors.build_index(nodes, 3), 3, queries, 2)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    near = collections.defaultdict(set)
+    for r in found.collect():
+        near[r.query_id].add((r.node, r.score))
+    assert near.pop(300) == {(300, 0.0)} and len(near) == 300
+    for i, found in near.items():
+        far = np.sqrt(((points - points[i]) ** 2).sum(1))
+        assert {n for n, _ in found} == {int(n) for s in range(3) for n in s + 3 * np.argsort(far[s::3])[:2]}
+
+
 def test_hash_of_ids_is_little_endian(spark):
     assert spark.sql("select crc32(X'01000000')").head()[0] == zlib.crc32(np.array([1], "<u4").tobytes())

@@ -3,8 +3,8 @@
 Equal vectors are one node, so copies can't crowd out other links. Nodes are dealt into
 shards of bounded size, and each shard gets a hierarchy of graphs, stored as flat arrays:
 the higher a level, the fewer of its nodes. A search descends from the top, each time to
-the nearest node found, and widens to a beam on the lowest level. Blocks of queries visit
-all shards, and the shards' results are merged.
+the nearest node found, and widens to a beam on the lowest level. Queries visit all shards,
+and the shards' results are merged.
 
 Distances are Euclidean, in double precision. Vectors that are null, zero or hold null or
 non-finite components, and rows without id, take no part. Vectors of different length are
@@ -24,7 +24,7 @@ from tidemark.llm.storage import stored
 from tidemark.llm.words import mix
 
 SHARD_ROWS = 4096
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 128
 LINKS = 16
 CANDIDATES = 48
 BEAM = 96
@@ -158,27 +158,35 @@ def build_index(nodes: DataFrame, shards: int) -> DataFrame:
 
 
 def search_index(index: DataFrame, shards: int, queries: DataFrame, k: int) -> DataFrame:
-    """(query_id, node, score) of the ``k`` nearest nodes that each shard finds for ``queries`` (vec_id, embedding)."""
-    blocks = queries.count() // QUERY_BLOCK + 1
-    number = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = queries.groupBy(F.size("embedding").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-    asked = dealt.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")).withColumn("shard", number(shards))
-    pairs = index.withColumn("block", number(blocks)).join(asked, ["dims", "shard", "block"])
+    """(query_id, node, score) of the ``k`` nearest nodes that each shard finds for ``queries`` (vec_id, embedding).
+
+    A task reads one shard and then streams the queries past it, so its memory does not
+    depend on the number of shards or queries, and a shard is sent only once.
+    """
+    asked = queries.withColumn("dims", F.size("embedding")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    rows = index.unionByName(asked, allowMissingColumns=True).repartitionById(shards, F.col("shard"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = None
         for batch in batches:
-            for i in range(len(batch)):
-                dims, sizes, links = (batch[c][i].as_py() for c in ("dims", "sizes", "links"))
-                nodes, vectors = np.frombuffer(batch["nodes"][i].as_py(), np.int64), np.frombuffer(batch["vectors"][i].as_py()).reshape(-1, dims)
-                graphs = [np.frombuffer(x, np.int32).reshape(n, -1) for n, x in zip(sizes, links)]
-                rows = batch["queries"][i].values
-                ids, points = rows.field("vec_id").to_numpy(), _matrix(rows.field("embedding"), dims)
-                for at in range(0, len(ids), 256):
-                    found, far = search(vectors, graphs, points[at : at + 256], k)
-                    row, place = np.nonzero(found >= 0)
-                    yield pa.record_batch([pa.array(ids[at + row]), pa.array(nodes[found[row, place]]), pa.array(far[row, place])], ["query_id", "node", "score"])
-
-    return pairs.select("dims", "nodes", "vectors", "sizes", "links", "queries").mapInArrow(searched, "query_id long, node long, score double")
+            dims, is_shard = batch["dims"].to_numpy(), batch["nodes"].is_valid().to_numpy(zero_copy_only=False)
+            # A run is a shard, or the queries between two shards.
+            starts = np.flatnonzero(is_shard | np.append(True, is_shard[:-1] | (dims[1:] != dims[:-1])))
+            for start, end in zip(starts, np.append(starts[1:], len(dims))):
+                if is_shard[start]:
+                    nodes, vectors = (np.frombuffer(batch[c][start].as_buffer(), t) for c, t in (("nodes", np.int64), ("vectors", float)))
+                    graphs = [np.frombuffer(x.as_buffer(), np.int32).reshape(n.as_py(), -1) for n, x in zip(batch["sizes"][start], batch["links"][start])]
+                    opened = dims[start], nodes, vectors.reshape(len(nodes), -1), graphs
+                elif opened and opened[0] == dims[start]:
+                    run = batch.slice(start, end - start)
+                    ids, points = run["vec_id"].to_numpy(), _matrix(run["embedding"], dims[start])
+                    for at in range(0, len(ids), QUERY_BLOCK):
+                        found, far = search(opened[2], opened[3], points[at : at + QUERY_BLOCK], k)
+                        row, place = np.nonzero(found >= 0)
+                        yield pa.record_batch([pa.array(ids[at + row]), pa.array(opened[1][found[row, place]]), pa.array(far[row, place])], ["query_id", "node", "score"])
+
+    ordered = rows.sortWithinPartitions("shard", "dims", F.col("nodes").isNull())
+    return ordered.select("dims", "nodes", "vectors", "sizes", "links", "vec_id", "embedding").mapInArrow(searched, "query_id long, node long, score double")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -187,8 +195,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Ties go to the smaller id. Of equal vectors, the k + 1 smallest ids can be results.
     Repeated rows count once, and so do queries that repeat an id.
     """
-    ranked = usable(vectors).dropDuplicates(["vec_id", "embedding"]).withColumn("place", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("place") <= k + 1)
-    members = stored(ranked.withColumn("node", F.xxhash64("embedding")), "vector-nodes")
+    rows = usable(vectors).dropDuplicates(["vec_id", "embedding"]).withColumn("node", F.xxhash64("embedding"))
+    # The hash comes first because long keys sort much faster than arrays.
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("node", "embedding").orderBy("vec_id"))).where(F.col("place") <= k + 1)
+    members = stored(ranked, "vector-nodes")
     nodes = members.where("place = 1")
     shards = nodes.count() // SHARD_ROWS + 1
     index = stored(build_index(nodes, shards), "vector-index")
