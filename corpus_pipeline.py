@@ -54,7 +54,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.select("doc_id", F.concat(token_ids(F.col("text"), tokenizer), F.lit(END_ID)).alias("ids"))
     pieces = ids.select("doc_id", F.explode(packing.cut(F.col("ids"))).alias("p")).select("doc_id", "p.*")
-    return packing.packed_sequences(packing.place(stored(pieces, "pieces")))
+    return packing.packed_sequences(packing.place(pieces))
 
 
 STAGES = [

@@ -92,6 +92,20 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.place(stored(pieces.limit(0), "pieces")).count() == 0
 
 
+def test_placing_leaves_the_ids_where_they_are(spark, capsys):
+    rows = [(i % 50, 0, 1 + i % 3, bytearray(4 * (1 + i % 3))) for i in range(400)]
+    pieces = stored(spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary").repartition(7), "pieces")
+    placed = packing.place(pieces, capacity=7)
+    slots = sorted((r.sequence_id, r.offset, r.length, len(r.ids)) for r in placed.collect())
+    assert collections.Counter(n for _, _, n, _ in slots) == collections.Counter(r[2] for r in rows)
+    assert all(size == 4 * n for _, _, n, size in slots)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(slots, slots[1:]))
+    assert len({s for s, *_ in slots}) == -(-sum(r[2] for r in rows) // 7)
+    placed.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert exchanges and not [x for x in exchanges if "ids#" in x]
+
+
 def test_long_documents_are_cut_into_full_pieces(spark):
     ids = np.arange(25, dtype="<u4").tobytes()
     df = spark.createDataFrame([(1, bytearray(ids)), (2, bytearray(ids[:8])), (3, None), (4, bytearray())], "doc_id long, ids binary")

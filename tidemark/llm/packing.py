@@ -10,8 +10,12 @@ next length follows.
 Pieces of equal length are interchangeable, and so are gaps of equal size. The steps
 therefore work on counts, at most one per length, and yield runs: "pieces of length L
 with ranks a to b go to the sequences from s on, at offset o". The number of runs
-depends on the capacity alone, never on the data. Executors rank the pieces and look
-up their run. A length that most pieces share is ranked in many slices.
+depends on the capacity alone, never on the data.
+
+The pieces are written to files in which they lie sorted by length, so the row number
+of a piece in its file and the counts of the files before it tell its rank. Executors
+look up its run where they read it: the ids move to another task only once, when the
+pieces of a sequence are joined.
 """
 
 from __future__ import annotations
@@ -22,9 +26,9 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
+
 CAPACITY = 1024
-# Pieces of one length are ranked in slices of about this many rows.
-SLICE_ROWS = 100_000
 
 
 def cut(ids: Column, capacity: int = CAPACITY) -> Column:
@@ -94,28 +98,25 @@ def plan_runs(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[in
 def place(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; lengths lie between 1 and ``capacity``.
 
-    ``pieces`` is read twice, so pass a stored table; an empty one gives an empty result.
+    ``pieces`` is read once and written to the shared folder; an empty table gives an empty result.
     """
-    counts = {r[0]: r[1] for r in pieces.groupBy(F.col(length).cast("int")).count().collect()}
-    runs = plan_runs(counts, capacity)
-    schema = "_length long, _first long, _last long, _sequence long, _offset long"
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(runs, schema))
-
-    slices = sum(counts.values()) // SLICE_ROWS + 1
-    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64(*pieces.columns), F.lit(slices)).cast("int"))
-    sizes = sliced.groupBy(F.col(length).alias("_l"), F.col("_slice").alias("_s")).agg(F.count("*").alias("_n"))
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_l").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # Ids and other bytes take part by a hash.
     order = [F.xxhash64(c) if kind == "binary" else F.col(c) for c, kind in pieces.dtypes if not kind.startswith("map")]
-    within = F.row_number().over(Window.partitionBy(length, "_slice").orderBy(*order))
-    ranked = sliced.withColumn("_within", within)
-    if slices > 1:
-        ranked = ranked.join(sizes.withColumn("_before", before), (F.col(length) == F.col("_l")) & (F.col("_slice") == F.col("_s")))
-    else:
-        ranked = ranked.withColumn("_before", F.lit(0))
-    rank = F.col("_before") + F.col("_within") - 1
-    placed = ranked.join(plan, (F.col(length) == F.col("_length")) & rank.between(F.col("_first"), F.col("_last")))
-    out = {"sequence_id": F.col("_sequence") + rank - F.col("_first"), "offset": F.col("_offset")}
+    pieces = stored(pieces.sortWithinPartitions(length, *order), "pieces")
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    sizes = pieces.groupBy(file.alias("_file"), F.col(length).cast("int").alias("_l")).agg(F.count("*").alias("_n"), F.min(row).alias("_row"))
+    counts = {r[0]: r[1] for r in sizes.groupBy("_l").agg(F.sum("_n")).collect()}
+    schema = "_length long, _first long, _last long, _sequence long, _offset long"
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(plan_runs(counts, capacity), schema))
+
+    # Per file and length: what to add to a row number to get the rank among all pieces of that length.
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_l").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = sizes.select("_file", F.struct("_l", (before - F.col("_row")).alias("_shift")).alias("_entry"))
+    shifts = F.broadcast(shifts.groupBy("_file").agg(F.map_from_entries(F.collect_list("_entry")).alias("_shifts")))
+    ranked = pieces.withColumn("_name", file).withColumn("_at", row).join(shifts, F.col("_name") == F.col("_file"))
+    ranked = ranked.withColumn("_rank", F.col("_at") + F.col("_shifts")[F.col(length).cast("int")])
+    placed = ranked.join(plan, (F.col(length) == F.col("_length")) & F.col("_rank").between(F.col("_first"), F.col("_last")))
+    out = {"sequence_id": F.col("_sequence") + F.col("_rank") - F.col("_first"), "offset": F.col("_offset")}
     return placed.select(*(c for c in pieces.columns if c not in out), *(v.alias(k) for k, v in out.items()))
 
 

@@ -31,7 +31,7 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = F.concat(token_ids(F.col("text"), _tokenizer("byte_bpe_50k.json")), F.lit(b"\x02\0\0\0"))
     pieces = docs.select("doc_id", ids.alias("ids")).select("doc_id", F.explode(packing.cut(F.col("ids"))).alias("p"))
     pieces = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
-    return packing.place(stored(pieces, "pieces"))
+    return packing.place(pieces)
 
 
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
